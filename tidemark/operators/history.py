@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import OPERATION, SEQUENCE_HEX, delete_flag, epoch_ms_to_utc, sequence_key
-from tidemark.operators.merge import DELETE_FLAG, KEY
+from tidemark.operators.merge import DELETE_FLAG, KEY, change_order
 from tidemark.operators.topn import keep_first
 
 _ORDER_TIES = ("gwcbi___connector_ts_ms", "gwcbi___lsn", "gwcbi___tx_id")
@@ -23,8 +23,9 @@ def distinct_versions(changes: DataFrame) -> DataFrame:
 
 
 def _version_window(df: DataFrame) -> Window:
-    ties = [F.col(c).asc_nulls_first() for c in _ORDER_TIES if c in df.columns]
-    return Window.partitionBy(KEY).orderBy(sequence_key().asc(), *ties)
+    # Oldest first, the exact reverse of the current-state ranking, so the last
+    # version of an entity is its current-state row.
+    return Window.partitionBy(KEY).orderBy(*change_order(df, newest_first=False))
 
 
 def version_history(changes: DataFrame, payload: tuple[str, ...] = ("policy_status", "term_premium")) -> DataFrame:
@@ -100,40 +101,3 @@ def new_entities_per_day(changes: DataFrame, initial_width: int = 8) -> DataFram
         F.count(F.lit(1)).alias("new_ids"),
         F.count_if(F.length(SEQUENCE_HEX) <= initial_width).alias("initial_load_ids"),
     )
-
-
-VERSION_HISTORY_SQL = """
--- Distinct keyed, sequenced changes; versions ordered by padded hex sequence.
-WITH v AS (
-  SELECT DISTINCT * FROM pa_policy WHERE id IS NOT NULL AND gwcbi___seqval_hex IS NOT NULL
-), o AS (
-  SELECT *, row_number() OVER w AS version_number,
-         make_timestamp(gwcbi___payload_ts_ms * 1000) AS valid_from,
-         lead(make_timestamp(gwcbi___payload_ts_ms * 1000)) OVER w AS valid_to,
-         lead(1) OVER w IS NULL AS is_current
-  FROM v
-  WINDOW w AS (PARTITION BY id ORDER BY lpad(gwcbi___seqval_hex, 32, '0'),
-               gwcbi___connector_ts_ms NULLS FIRST, gwcbi___lsn NULLS FIRST, gwcbi___tx_id NULLS FIRST)
-)
-SELECT id, CAST(version_number AS INTEGER) AS version_number, gwcbi___seqval_hex, gwcbi___operation,
-       policy_status, term_premium, valid_from, valid_to, is_current,
-       CASE WHEN gwcbi___operation = 1 THEN 'Y' ELSE 'N' END AS etl_del_fl
-FROM o
-"""
-
-OUT_OF_ORDER_SQL = """
--- A change is out of order when a distinct change of the same id with a greater
--- padded sequence arrived strictly earlier.
-WITH v AS (
-  SELECT DISTINCT * FROM pa_policy WHERE id IS NOT NULL AND gwcbi___seqval_hex IS NOT NULL
-)
-SELECT a.id, a.gwcbi___seqval_hex, a.gwcbi___operation,
-       make_timestamp(a.gwcbi___connector_ts_ms * 1000) AS arrived_at
-FROM v a
-WHERE EXISTS (
-  SELECT 1 FROM v b
-  WHERE b.id = a.id
-    AND lpad(b.gwcbi___seqval_hex, 32, '0') > lpad(a.gwcbi___seqval_hex, 32, '0')
-    AND b.gwcbi___connector_ts_ms < a.gwcbi___connector_ts_ms
-)
-"""

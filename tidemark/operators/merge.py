@@ -34,11 +34,20 @@ LOAD_COLUMNS = ("_batch",)
 _TIE_BREAKERS = ("gwcbi___connector_ts_ms", "gwcbi___lsn", "gwcbi___tx_id")
 
 
-def change_order(df: DataFrame, seq_col: str = SEQUENCE_HEX) -> list[Column]:
-    """The newest-first ordering of changes, with stable tie-breakers."""
-    order = [sequence_key(seq_col).desc_nulls_first()]
-    order += [F.col(c).desc_nulls_last() for c in _TIE_BREAKERS if c in df.columns]
-    return order
+def change_order(df: DataFrame, seq_col: str = SEQUENCE_HEX, newest_first: bool = True) -> list[Column]:
+    """The ordering of changes by sequence, with stable tie-breakers.
+
+    After the sequence, later arrival wins, then every other column in table
+    order (greater first, NULL last), so different rows tied on the sequence
+    resolve the same way on every run and in every batch split.  The extra
+    sort keys are only compared between rows that tie on the sequence.
+    ``newest_first=False`` gives the exact reverse, oldest first.
+    """
+    breakers = [c for c in _TIE_BREAKERS if c in df.columns]
+    breakers += [c for c in df.columns if c not in breakers and c != seq_col]
+    if newest_first:
+        return [sequence_key(seq_col).desc_nulls_first()] + [F.col(c).desc_nulls_last() for c in breakers]
+    return [sequence_key(seq_col).asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in breakers]
 
 
 def latest_change_per_key(
@@ -120,30 +129,3 @@ def current_state_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out.groupBy("table_name").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("raw_rows", "current_rows", "live_rows", "deleted_rows")]
     )
-
-
-CURRENT_STATE_SQL = """
--- Newest change per id by zero-padded hex sequence (NULL sequence first),
--- bookkeeping dropped, soft-delete flag added.
-SELECT * EXCLUDE (gwcbi___seqval_hex, gwcbi___seqval, gwcbi___lsn, gwcbi___tx_id,
-                  gwcbi___payload_ts_ms, gwcbi___connector_ts_ms, rn),
-       CASE WHEN gwcbi___operation = 1 THEN 'Y' ELSE 'N' END AS etl_del_fl
-FROM (
-  SELECT *, row_number() OVER (
-           PARTITION BY id
-           ORDER BY lpad(gwcbi___seqval_hex, 32, '0') DESC NULLS FIRST,
-                    gwcbi___connector_ts_ms DESC, gwcbi___lsn DESC, gwcbi___tx_id DESC) AS rn
-  FROM {table}
-) WHERE rn = 1
-"""
-
-LATEST_CHANGE_SQL = """
--- The whole newest change per id, all columns kept.
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (
-           PARTITION BY id
-           ORDER BY lpad(gwcbi___seqval_hex, 32, '0') DESC NULLS FIRST,
-                    gwcbi___connector_ts_ms DESC, gwcbi___lsn DESC, gwcbi___tx_id DESC) AS rn
-  FROM pa_policy
-) WHERE rn = 1
-"""

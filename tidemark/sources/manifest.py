@@ -70,30 +70,3 @@ def newest_document(documents: DataFrame) -> DataFrame:
 def newest_entries(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """``manifest_entries`` of the newest document only."""
     return manifest_entries(spark, newest_document(documents))
-
-
-MANIFEST_ENTRIES_SQL = """
--- One row per manifest document and top-level key, in DuckDB's JSON functions.
-WITH keys AS (
-  SELECT m.manifest_id, m.written_at, m.body,
-         unnest(json_keys(m.body)) AS table_name
-  FROM feed_manifest m
-  WHERE json_type(m.body) = 'OBJECT'
-), vals AS (
-  SELECT manifest_id, written_at, table_name,
-         json_extract(body, ['$', table_name]) AS entry
-  FROM keys
-), parts AS (
-  SELECT manifest_id, written_at, table_name,
-         coalesce(json_extract_string(entry[1], '$.totalProcessedRecordsCount'), NULL) AS c,
-         json_extract_string(entry[1], '$.lastSuccessfulWriteTimestamp') AS t,
-         json_extract(entry[1], '$.schemaHistory') AS h
-  FROM vals
-)
-SELECT manifest_id, table_name,
-       CASE WHEN regexp_full_match(c, '-?[0-9]+') THEN TRY_CAST(c AS BIGINT) END AS src_row_count,
-       CASE WHEN regexp_full_match(t, '-?[0-9]+')
-            THEN make_timestamp(TRY_CAST(t AS BIGINT) * 1000) END AS parquet_write_timestamp,
-       CAST(map_from_entries(list_transform(json_keys(h), k -> {'k': k, 'v': json_extract_string(h, ['$', k])[1]})) AS VARCHAR) AS schema_history
-FROM parts
-"""
