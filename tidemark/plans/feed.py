@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import audit, claims, discovery, history, merge, profile, runs
+from tidemark.operators import audit, claims, discovery, history, merge, profile, runs, volume
 from tidemark.sources import catalog as catalog_src
 from tidemark.sources import listing, manifest
 from tidemark.sources.tables import read_table
@@ -375,3 +375,8 @@ def task_duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def stuck_tasks(spark: SparkSession, root: str, as_of: str | datetime = AUDIT_AS_OF, limit_minutes: int = 20) -> DataFrame:
     """Attempts still executing long after they started."""
     return runs.stuck_tasks(read_table(spark, root, "task_runs"), as_of, limit_minutes)
+
+
+def change_volume_anomalies(spark: SparkSession, root: str, threshold: float = 3.5) -> DataFrame:
+    """Table-hours whose change volume departs from the learned baseline."""
+    return volume.change_volume_anomalies(_raw_layer(spark, root), threshold)
