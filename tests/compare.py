@@ -41,6 +41,8 @@ def canon(v):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((canon(k), canon(x)) for k, x in v.items()))
     return v
 
 
