@@ -85,3 +85,23 @@ def test_onboarding_creates_once_and_names_a_table_without_data(spark, scratch):
     body2 = "{" + f'"bi_payment": {entry}' + "}"
     with pytest.raises(ingest.MissingDataFile, match="BI_PAYMENT"):
         ingest.onboard_new_tables(spark, _manifest(spark, body2), _catalog(spark), listing, landing, layer)
+
+
+def test_load_all_continues_past_a_failed_table_and_reloads_listed_tasks(spark, scratch):
+    layer = RawLayer(spark, f"{scratch}/raw")
+    landings = {"good": f"{scratch}/landing/good", "bad": f"{scratch}/landing/bad"}
+    for name in landings:
+        create_raw_table(spark, layer.path(name), spark.createDataFrame([], SCHEMA).schema)
+    _land(spark, [(1, 2, "a"), (2, 2, "b")], f"{landings['good']}/s1")
+    _land(spark, [("text id", 2, "c")], f"{landings['bad']}/s1", "id string, op int, note string")
+    log, history = f"{scratch}/run_log", f"{scratch}/task_runs"
+    spark.createDataFrame([], "log_info string, event_timestamp timestamp_ntz").write.parquet(log)
+    first = {r["name"]: r for r in ingest.load_all_raw_tables(spark, layer, landings, log, history).collect()}
+    assert first["GOOD_COPY_TASK"]["state"] == "SUCCEEDED" and first["GOOD_COPY_TASK"]["rows_loaded"] == 2
+    assert first["BAD_COPY_TASK"]["state"] == "FAILED"
+    assert first["BAD_COPY_TASK"]["error_code"] == ingest.SCHEMA_CONFLICT_ERROR
+    again = ingest.load_all_raw_tables(spark, layer, landings, log, history, tasks=["GOOD_COPY_TASK"]).collect()
+    assert [(r["name"], r["rows_loaded"]) for r in again] == [("GOOD_COPY_TASK", 0)]
+    assert spark.read.parquet(history).count() == 3
+    starts = spark.read.parquet(log).where(F.col("log_info").contains("LOAD_ALL_RAW")).count()
+    assert starts == 2

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import traceback
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
@@ -128,6 +129,7 @@ def load_all_raw_tables(
     as_of: datetime | str | None = None,
     database: str = "FEEDDB",
     raw_schema: str = "FEED_PA_RAW",
+    parallelism: int = 4,
 ) -> DataFrame:
     """Load every raw table (or only the listed tasks) once, past failures.
 
@@ -139,11 +141,9 @@ def load_all_raw_tables(
     """
     append_run_log(spark, run_log_path, LOAD_ALL_STEP, env, as_of)
     wanted = {t.upper() for t in tasks} if tasks else None
-    attempts = []
-    for table in sorted(landings, key=str.lower):
-        name = task_name(table)
-        if wanted is not None and name not in wanted:
-            continue
+    tables = [t for t in sorted(landings, key=str.lower) if wanted is None or task_name(t) in wanted]
+
+    def attempt(table: str) -> tuple:
         scheduled = _now()
         state, code, message, rows = "SUCCEEDED", None, None, 0
         started = _now()
@@ -154,9 +154,13 @@ def load_all_raw_tables(
             state, code = "FAILED", _error_code(exc)
             message = "".join(traceback.format_exception_only(type(exc), exc)).strip()[:4000]
             rows = None
-        attempts.append(
-            (str(uuid.uuid4()), name, database, raw_schema, state, code, message, scheduled, started, _now(), 1, rows)
-        )
+        return (str(uuid.uuid4()), task_name(table), database, raw_schema, state, code, message,
+                scheduled, started, _now(), 1, rows)
+
+    # Tables load concurrently: each is its own streaming query and Spark
+    # schedules their jobs side by side on the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables) or 1))) as pool:
+        attempts = list(pool.map(attempt, tables))
     history = spark.createDataFrame(attempts, HISTORY_SCHEMA)
     history.coalesce(1).write.mode("append").parquet(history_path)
     ids = [a[0] for a in attempts]
