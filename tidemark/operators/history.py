@@ -67,18 +67,20 @@ def status_transitions(changes: DataFrame, status: str = "policy_status") -> Dat
 def out_of_order_changes(changes: DataFrame) -> DataFrame:
     """Changes that arrived after a change of the same key with a greater sequence.
 
-    Ordered by (sequence, arrival) ascending, the rows after a change are those
-    with a greater sequence, plus equal-sequence rows that arrived no earlier.
-    The latter can never have a smaller arrival time, so the minimum arrival
-    over the following rows is smaller than the change's own arrival exactly
-    when a newer change arrived first.
+    Ordered by (sequence, arrival) descending, the rows before a change are
+    those with a greater sequence, plus equal-sequence rows that arrived no
+    earlier.  The latter can never have a smaller arrival time, so the minimum
+    arrival over the preceding rows is smaller than the change's own arrival
+    exactly when a newer change arrived first.  A frame from the partition
+    start is a running minimum, linear in the size of a key's history, so a
+    key with a very long history stays one pass over its sorted rows.
     """
     versions = distinct_versions(changes)
     conn = F.col("gwcbi___connector_ts_ms")
     w = (
         Window.partitionBy(KEY)
-        .orderBy(sequence_key().asc(), conn.asc())
-        .rowsBetween(1, Window.unboundedFollowing)
+        .orderBy(sequence_key().desc(), conn.desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     flagged = versions.select(KEY, SEQUENCE_HEX, OPERATION, conn, F.min(conn).over(w).alias("next_min"))
     return flagged.where(F.col("next_min") < conn).select(
