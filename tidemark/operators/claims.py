@@ -2,9 +2,9 @@
 
 Claims reference policies by ``policy_id``.  The join is an equi-join of two
 current-state tables, which Spark plans as a sort-merge join (or a broadcast
-when one side is small at run time, via adaptive execution).  Claims without a
-``policy_id`` bypass the join entirely, so NULL keys never pile up in one
-shuffle partition.
+when statistics show one side under the broadcast threshold).  Claims without
+a ``policy_id`` are spread over many join keys that match nothing, so NULL
+keys never pile up in one shuffle partition.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.merge import DELETE_FLAG, KEY
 
+# Number of distinct join keys claims without a policy id are spread over.
+NULL_KEY_SPREAD = 1024
+
 
 def live(state: DataFrame) -> DataFrame:
     """Current-state rows with a key that are not deleted."""
@@ -21,14 +24,23 @@ def live(state: DataFrame) -> DataFrame:
 
 
 def _attach_policy(claims: DataFrame, policies: DataFrame, policy_cols: list[str]) -> DataFrame:
-    """Left-join each claim to its policy; claims with NULL policy_id skip the join."""
-    pol = policies.select(F.col(KEY).alias("__pid"), F.lit(True).alias("__found"), *policy_cols)
-    keyed = claims.where(F.col("policy_id").isNotNull())
-    joined = keyed.join(pol, keyed["policy_id"] == pol["__pid"], "left").drop("__pid")
-    unkeyed = claims.where(F.col("policy_id").isNull())
-    for c in ["__found", *policy_cols]:
-        unkeyed = unkeyed.withColumn(c, F.lit(None).cast(pol.schema[c].dataType))
-    return joined.unionByName(unkeyed)
+    """Left-join each claim to its policy in one join, NULL policy ids spread out.
+
+    The join key is (policy id or a salt, whether the id is NULL).  Claims
+    without a policy id get a salt from their own key and the flag true, which
+    no policy carries, so they match nothing yet never pile up in the one
+    shuffle partition that NULL keys would share.
+    """
+    pol = policies.select(
+        F.col(KEY).alias("__pid"), F.lit(False).alias("__pid_null"), F.lit(True).alias("__found"), *policy_cols
+    )
+    missing = F.col("policy_id").isNull()
+    salt = -F.pmod(F.xxhash64(F.col("claim_id")), F.lit(NULL_KEY_SPREAD)) - 1
+    keyed = claims.withColumn("__jk", F.when(missing, salt).otherwise(F.col("policy_id"))).withColumn("__jk_null", missing)
+    joined = keyed.join(
+        pol, (keyed["__jk"] == pol["__pid"]) & (keyed["__jk_null"] == pol["__pid_null"]), "left"
+    )
+    return joined.drop("__jk", "__jk_null", "__pid", "__pid_null")
 
 
 def claims_with_current_policy(claim_state: DataFrame, policy_state: DataFrame) -> DataFrame:
