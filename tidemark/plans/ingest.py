@@ -169,3 +169,20 @@ def load_all_raw_tables(
         .where(F.col("query_id").isin(ids))
         .select("name", "state", "error_code", "rows_loaded")
     )
+
+
+def reloader(
+    spark: SparkSession,
+    layer: RawLayer,
+    landings: Mapping[str, str],
+    run_log_path: str,
+    history_path: str,
+    env: str = "PROD",
+):
+    """A callback for the monitor: reload the given task names with
+    :func:`load_all_raw_tables` and return its attempt rows."""
+
+    def reload(tasks: list[str]) -> DataFrame:
+        return load_all_raw_tables(spark, layer, landings, run_log_path, history_path, env, tasks=tasks)
+
+    return reload
