@@ -105,3 +105,33 @@ def test_load_all_continues_past_a_failed_table_and_reloads_listed_tasks(spark,
     assert spark.read.parquet(history).count() == 3
     starts = spark.read.parquet(log).where(F.col("log_info").contains("LOAD_ALL_RAW")).count()
     assert starts == 2
+
+
+def test_back_dated_file_still_loads(spark, scratch):
+    import glob
+    import os
+
+    landing, table, ck = f"{scratch}/landing", f"{scratch}/raw", f"{scratch}/ck"
+    create_raw_table(spark, table, spark.createDataFrame([], SCHEMA).schema)
+    _land(spark, [(1, 2, "new")], f"{landing}/a")
+    assert load_raw_table(spark, landing, table, ck).rows_loaded == 1
+    _land(spark, [(2, 2, "old")], f"{landing}/b")
+    for path in glob.glob(f"{landing}/b/*"):
+        os.utime(path, (1_000_000_000, 1_000_000_000))  # modified in 2001, long before file a
+    assert load_raw_table(spark, landing, table, ck).rows_loaded == 1
+    assert read_raw_table(spark, table).count() == 2
+
+
+def test_batch_replayed_after_a_crash_is_not_duplicated(spark, scratch):
+    import os
+
+    landing, table, ck = f"{scratch}/landing", f"{scratch}/raw", f"{scratch}/ck"
+    create_raw_table(spark, table, spark.createDataFrame([], SCHEMA).schema)
+    _land(spark, [(1, 2, "a"), (2, 4, "b")], f"{landing}/a")
+    load_raw_table(spark, landing, table, ck)
+    # Undo the checkpoint's commit of batch 0, as a crash after the write would leave it.
+    os.remove(f"{ck}/commits/0")
+    if os.path.exists(f"{ck}/commits/.0.crc"):
+        os.remove(f"{ck}/commits/.0.crc")
+    load_raw_table(spark, landing, table, ck)
+    assert read_raw_table(spark, table).count() == 2
