@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import minute_boundaries_between, ntz_literal
+from tidemark.functions import epoch_ms_to_utc, minute_boundaries_between, ntz_literal
 from tidemark.operators.ordering import with_next
 from tidemark.operators.topn import keep_first
 
@@ -174,3 +174,34 @@ def tables_missing_from_manifest(catalog: DataFrame, manifest_keys: DataFrame, r
     ).select("table_name").distinct()
     keys = manifest_keys.select(F.lower(F.substring_index("table_name", "/", 1)).alias("__key")).distinct()
     return base.join(keys, F.lower(base["table_name"]) == keys["__key"], "left_anti")
+
+
+def table_freshness(tables: dict[str, DataFrame], heartbeat: DataFrame) -> DataFrame:
+    """Per changelog, its newest change and arrival against the newest heartbeat.
+
+    A live feed keeps beating while a single table can stall; a table whose
+    newest arrival lags the heartbeat by far is the one to look at.  Each table
+    is one global aggregate (partial per task), so the result has one row per
+    table whatever the data size.
+    """
+    beat = heartbeat.agg(F.max("createtime").alias("heartbeat_at")).withColumn("__one", F.lit(1))
+    frames = [
+        df.agg(
+            F.max("gwcbi___payload_ts_ms").alias("__newest_change_ms"),
+            F.max("gwcbi___connector_ts_ms").alias("__newest_arrival_ms"),
+        ).select(F.lit(name).alias("table_name"), "__newest_change_ms", "__newest_arrival_ms")
+        for name, df in tables.items()
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    newest_arrival = epoch_ms_to_utc("__newest_arrival_ms")
+    behind = F.timestamp_diff("MILLISECOND", newest_arrival, F.col("heartbeat_at")) / F.lit(60_000.0)
+    # The heartbeat side is a one-row aggregate: a broadcast of known size.
+    return out.withColumn("__one", F.lit(1)).join(F.broadcast(beat), "__one").select(
+        "table_name",
+        epoch_ms_to_utc("__newest_change_ms").alias("newest_change"),
+        newest_arrival.alias("newest_arrival"),
+        "heartbeat_at",
+        behind.alias("minutes_behind_heartbeat"),
+    )

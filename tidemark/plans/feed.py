@@ -380,3 +380,8 @@ def stuck_tasks(spark: SparkSession, root: str, as_of: str | datetime = AUDIT_AS
 def change_volume_anomalies(spark: SparkSession, root: str, threshold: float = 3.5) -> DataFrame:
     """Table-hours whose change volume departs from the learned baseline."""
     return volume.change_volume_anomalies(_raw_layer(spark, root), threshold)
+
+
+def table_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Newest change and arrival of each changelog against the newest heartbeat."""
+    return audit.table_freshness(_changelogs(spark, root), read_table(spark, root, HEARTBEAT))
