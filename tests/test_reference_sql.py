@@ -23,3 +23,21 @@ def test_matches_reference_sql(spark, scale, name):
     sf_dir, con = scale
     got = getattr(feed, name)(spark, sf_dir)
     assert_same(spark_rows(got), duck_rows(con, reference_sql(name)), f"{name} at {os.path.basename(sf_dir)}")
+
+
+@pytest.fixture(scope="module")
+def sf001():
+    sf_dir = os.path.join(data_dir(), "sf0.01")
+    return sf_dir, duck_connection(sf_dir)
+
+
+@pytest.mark.parametrize("name", reference_names())
+def test_session_time_zone_does_not_matter(spark, sf001, name):
+    """Times are UTC wall clocks or instants; a session zone with daylight saving changes nothing."""
+    sf_dir, con = sf001
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = spark_rows(getattr(feed, name)(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same(got, duck_rows(con, reference_sql(name)), f"{name} under America/Los_Angeles")

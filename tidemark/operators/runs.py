@@ -368,7 +368,7 @@ def _durations(task_runs: DataFrame) -> DataFrame:
         .dropDuplicates(["query_id"])
         .select(
             F.upper("name").alias("task"),
-            (F.timestamp_diff("MICROSECOND", F.col("query_start_time"), F.col("completed_time")) / F.lit(1e6)).alias(
+            ((F.unix_micros("completed_time") - F.unix_micros("query_start_time")) / F.lit(1e6)).alias(
                 "seconds"
             ),
         )
@@ -407,7 +407,7 @@ def stuck_tasks(task_runs: DataFrame, as_of: datetime | str, limit_minutes: int
             "query_id",
             "name",
             "query_start_time",
-            F.floor(F.timestamp_diff("SECOND", F.col("query_start_time"), now) / F.lit(60)).cast("bigint").alias(
+            F.floor((F.unix_micros(now) - F.unix_micros("query_start_time")) / F.lit(60_000_000)).cast("bigint").alias(
                 "minutes_running"
             ),
         )
