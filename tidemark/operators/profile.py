@@ -163,15 +163,23 @@ def key_change_frequency(tables: dict[str, DataFrame]) -> DataFrame:
     return _union_all(frames)
 
 
-def approx_distinct_keys(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+def approx_distinct_keys(tables: dict[str, DataFrame], rsd: float = 0.02, buckets: int = 256) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-NULL keys per table.
 
-    Sketches merge map-side, and copies or row order cannot change them.
+    Keys are split into ``buckets`` disjoint groups by a Murmur3 hash (the
+    sketch itself uses xxHash64, so the two are independent).  Each group gets
+    its own small sketch and the per-group estimates are summed: the groups
+    share no key, so the sum estimates the whole count, its relative error
+    shrinks with the number of groups, and the sketches merge across many
+    reducers instead of all in one task.  Copies and row order cannot change
+    the result.
     """
     frames = [
-        df.agg(F.approx_count_distinct(KEY, rsd).cast("bigint").alias("distinct_ids")).select(
-            F.lit(name).alias("table_name"), "distinct_ids"
-        )
+        df.where(F.col(KEY).isNotNull())
+        .groupBy(F.pmod(F.hash(KEY), F.lit(buckets)).alias("__bucket"))
+        .agg(F.approx_count_distinct(KEY, rsd).alias("__n"))
+        .agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("distinct_ids"))
+        .select(F.lit(name).alias("table_name"), "distinct_ids")
         for name, df in tables.items()
     ]
     return _union_all(frames)
