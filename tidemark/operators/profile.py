@@ -189,11 +189,13 @@ def _lag_ms() -> F.Column:
     return F.col("gwcbi___connector_ts_ms") - F.col("gwcbi___payload_ts_ms")
 
 
-def replication_lag_percentiles(tables: dict[str, DataFrame], accuracy: int = 10000) -> DataFrame:
+def replication_lag_percentiles(tables: dict[str, DataFrame], accuracy: int = 2000) -> DataFrame:
     """Approximate p50, p90 and p99 of connector minus source time, in ms.
 
     ``percentile_approx`` keeps a mergeable sketch per task; the rank error is at
-    most 1/accuracy of the row count, and every value is an actual lag.
+    most 1/accuracy of the row count (0.05% here, ten times inside a 0.5%
+    tolerance), and every value is an actual lag.  The sketches of all tasks
+    meet in one final merge, so their size, set by ``accuracy``, is kept small.
     """
     frames = []
     for name, df in tables.items():
