@@ -21,6 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -100,15 +101,20 @@ class CurrentStateTable:
         """Merge one batch of changes; False (no change) when already applied."""
         if self.has_batch(batch_key):
             return False
-        batch = changes.withColumn(BUCKET, self._bucket_of())
-        touched = {r[0] for r in batch.select(BUCKET).distinct().collect()}  # at most `buckets` values
-        stored = self._read_buckets(touched)
-        combined = batch if stored is None else stored.unionByName(batch, allowMissingColumns=True)
-        # One shuffle on the bucket; ranking per key inside it, one file per bucket written.
-        ranked = latest_change_per_key(combined.repartition(BUCKET), (BUCKET, *self.keys))
-        version = self._version + 1
-        data_path = f"{self.path}/v{version:012d}-{uuid.uuid4().hex}"
-        ranked.write.mode("errorifexists").partitionBy(BUCKET).parquet(data_path)
+        # The batch is read twice (its buckets, then the merge); keep it so a
+        # stream's micro-batch does not re-read its source files.
+        batch = changes.withColumn(BUCKET, self._bucket_of()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = {r[0] for r in batch.select(BUCKET).distinct().collect()}  # at most `buckets` values
+            stored = self._read_buckets(touched)
+            combined = batch if stored is None else stored.unionByName(batch, allowMissingColumns=True)
+            # One shuffle on the bucket; ranking per key inside it, one file per bucket written.
+            ranked = latest_change_per_key(combined.repartition(BUCKET), (BUCKET, *self.keys))
+            version = self._version + 1
+            data_path = f"{self.path}/v{version:012d}-{uuid.uuid4().hex}"
+            ranked.write.mode("errorifexists").partitionBy(BUCKET).parquet(data_path)
+        finally:
+            batch.unpersist()
         row = self.spark.createDataFrame([(version, batch_key, data_path, sorted(touched))], _COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self._commit_path)
         self._version = version
