@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from compare import assert_same, spark_rows
+from compare import spark_rows
 from tidemark.plans import ingest
 from tidemark.plans.raw_layer import RawLayer
 from tidemark.sources.listing import list_landing_area

@@ -1,6 +1,5 @@
 """Properties of the merge on generated changelogs, against a brute force."""
 
-import random
 from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings

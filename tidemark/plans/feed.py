@@ -13,7 +13,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import audit, claims, discovery, history, merge, profile, runs, volume
 from tidemark.sources import catalog as catalog_src

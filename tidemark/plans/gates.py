@@ -12,7 +12,6 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import audit, runs
 from tidemark.plans.runlog import append_run_log
