@@ -83,14 +83,15 @@ def _ntz_to_instant(c: Column) -> Column:
 
 
 def _attempt_rows(task_runs: DataFrame, database: str, schema: str) -> DataFrame:
-    """Attempts of one database and schema that have started, copies once."""
-    return (
-        task_runs.where(
-            (F.col("database_name") == database)
-            & (F.col("schema_name") == schema)
-            & (F.col("state") != "SCHEDULED")
-        )
-        .dropDuplicates(["query_id"])
+    """Attempts of one database and schema that have started.
+
+    Copies of an attempt share its query id and every value, so ranking per
+    task keeps one of them; no separate de-duplication shuffle is needed.
+    """
+    return task_runs.where(
+        (F.col("database_name") == database)
+        & (F.col("schema_name") == schema)
+        & (F.col("state") != "SCHEDULED")
     )
 
 
