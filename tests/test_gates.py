@@ -23,6 +23,7 @@ def _ts(text):
 
 
 def _run_log(spark, path):
+    # A run log, task history and catalog made up for these tests.
     spark.createDataFrame(
         [('{"SP_NAME": "LOAD_ALL_RAW", "ENV": "PROD"}', _ts("2025-03-31 10:00:00"))],
         "log_info string, event_timestamp timestamp_ntz",
@@ -70,6 +71,7 @@ def test_monitor_fails_on_a_fatal_error(spark, scratch):
 
 
 def _audit_inputs(spark, beat_time, claimed):
+    # A heartbeat, manifest and raw table made up for these tests.
     heartbeat = spark.createDataFrame([(_ts(beat_time),)], "createtime timestamp_ntz")
     entry = f'{{"totalProcessedRecordsCount": {claimed}, "lastSuccessfulWriteTimestamp": "1", "schemaHistory": {{}}}}'
     manifest = spark.createDataFrame(

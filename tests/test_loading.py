@@ -71,6 +71,7 @@ def _catalog(spark):
 
 
 def test_onboarding_creates_once_and_names_a_table_without_data(spark, scratch):
+    # Manifest entries and landed files made up for this test.
     landing = f"{scratch}/landing"
     entry = '{"lastSuccessfulWriteTimestamp": "1", "totalProcessedRecordsCount": 1, "schemaHistory": {"s1": "1"}}'
     body = "{" + f'"pa_policy": {entry}, "bi_invoice": {entry}' + "}"
