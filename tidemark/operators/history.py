@@ -64,28 +64,66 @@ def status_transitions(changes: DataFrame, status: str = "policy_status") -> Dat
     )
 
 
-def out_of_order_changes(changes: DataFrame) -> DataFrame:
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it back.
+
+    The folder is the shared one the cluster names in ``spark.checkpoint.dir``;
+    without it there is nowhere safe to write, and the job stops.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder: this job checkpoints its slices")
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
+def out_of_order_changes(changes: DataFrame, slices: int | None = None) -> DataFrame:
     """Changes that arrived after a change of the same key with a greater sequence.
 
     Ordered by (sequence, arrival) descending, the rows before a change are
     those with a greater sequence, plus equal-sequence rows that arrived no
     earlier.  The latter can never have a smaller arrival time, so the minimum
     arrival over the preceding rows is smaller than the change's own arrival
-    exactly when a newer change arrived first.  A frame from the partition
-    start is a running minimum, linear in the size of a key's history, so a
-    key with a very long history stays one pass over its sorted rows.
+    exactly when a newer change arrived first.
+
+    A key may hold a large share of all rows, so its history is not kept in
+    one task.  The rows are range-partitioned on (key, sequence, arrival) into
+    ``slices`` balanced slices (Spark samples the boundaries, so a hot key is
+    cut into many slices).  Inside each (slice, key) a running minimum over
+    the preceding rows is taken; the minimum of later slices of the same key
+    comes from a per-(slice, key) summary, which holds at most one row per
+    slice, and is joined back.
     """
-    versions = distinct_versions(changes)
+    versions = distinct_versions(changes).select(KEY, SEQUENCE_HEX, OPERATION, "gwcbi___connector_ts_ms")
     conn = F.col("gwcbi___connector_ts_ms")
-    w = (
-        Window.partitionBy(KEY)
-        .orderBy(sequence_key().desc(), conn.desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
+    seq = sequence_key()
+    n = slices or int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The slice number is read once and kept: the boundaries come from a
+    # sample, and both uses below must see the same slices.
+    sliced = (
+        versions.repartitionByRange(n, F.col(KEY).asc_nulls_first(), seq.desc(), conn.desc())
+        .withColumn("__slice", F.spark_partition_id())
+    )
+    sliced = reliable_checkpoint(sliced)
+    in_slice = (
+        Window.partitionBy("__slice", KEY).orderBy(seq.desc(), conn.desc()).rowsBetween(Window.unboundedPreceding, -1)
     )
-    flagged = versions.select(KEY, SEQUENCE_HEX, OPERATION, conn, F.min(conn).over(w).alias("next_min"))
-    return flagged.where(F.col("next_min") < conn).select(
-        KEY, SEQUENCE_HEX, OPERATION, epoch_ms_to_utc(conn).alias("arrived_at")
+    flagged = sliced.withColumn("__min_before", F.min(conn).over(in_slice))
+    summary = sliced.groupBy("__slice", KEY).agg(F.min(conn).alias("__slice_min"))
+    # Slices are numbered in sort order, so for one key a smaller slice number
+    # holds greater sequences: the rows before a slice are in the slices below it.
+    earlier = summary.select(
+        "__slice",
+        KEY,
+        F.min("__slice_min").over(
+            Window.partitionBy(KEY).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("__min_earlier_slices"),
     )
+    joined = flagged.join(earlier, ["__slice", KEY], "left")
+    next_min = F.least(F.col("__min_before"), F.col("__min_earlier_slices"))
+    return joined.where(next_min < conn).select(KEY, SEQUENCE_HEX, OPERATION, epoch_ms_to_utc(conn).alias("arrived_at"))
 
 
 def new_entities_per_day(changes: DataFrame, initial_width: int = 8) -> DataFrame:
