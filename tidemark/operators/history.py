@@ -14,7 +14,6 @@ from tidemark.functions import OPERATION, SEQUENCE_HEX, delete_flag, epoch_ms_to
 from tidemark.operators.merge import DELETE_FLAG, KEY, change_order
 from tidemark.operators.topn import keep_first
 
-_ORDER_TIES = ("gwcbi___connector_ts_ms", "gwcbi___lsn", "gwcbi___tx_id")
 
 
 def distinct_versions(changes: DataFrame) -> DataFrame:
@@ -22,43 +21,104 @@ def distinct_versions(changes: DataFrame) -> DataFrame:
     return changes.where(F.col(KEY).isNotNull() & F.col(SEQUENCE_HEX).isNotNull()).dropDuplicates()
 
 
-def _version_window(df: DataFrame) -> Window:
-    # Oldest first, the exact reverse of the current-state ranking, so the last
-    # version of an entity is its current-state row.
-    return Window.partitionBy(KEY).orderBy(*change_order(df, newest_first=False))
+def _default_slices(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def version_history(changes: DataFrame, payload: tuple[str, ...] = ("policy_status", "term_premium")) -> DataFrame:
+def linked_versions(
+    changes: DataFrame, carry: tuple[str, ...], slices: int | None = None
+) -> DataFrame:
+    """Distinct versions of every key, oldest first, each with its neighbours.
+
+    Adds ``version_number`` (from 1), ``__prev_<c>`` and ``__next_<c>`` for each
+    column ``c`` of ``carry`` (NULL at the ends) and ``is_current`` (no later
+    version).  The order is the exact reverse of the current-state ranking, so
+    a key's last version is its current-state row.
+
+    A key may hold a large share of all rows.  The versions are therefore
+    range-partitioned on (key, order) into balanced slices whose boundaries
+    Spark samples, so a hot key is spread over many tasks.  Inside each
+    (slice, key) windows give row numbers and neighbours; a per-(slice, key)
+    summary (at most one row per slice) gives the rows before the slice, the
+    last row of the previous slice and the first row of the next one.  The
+    slices are checkpointed so that every use sees the same boundaries.
+    """
+    versions = distinct_versions(changes)
+    order = change_order(versions, newest_first=False)
+    n = slices or _default_slices(versions)
+    sliced = reliable_checkpoint(
+        versions.repartitionByRange(n, F.col(KEY).asc_nulls_first(), *order).withColumn(
+            "__slice", F.spark_partition_id()
+        )
+    )
+    w = Window.partitionBy("__slice", KEY).orderBy(*order)
+    local = sliced.select(
+        "*",
+        F.row_number().over(w).alias("__rn"),
+        F.count(F.lit(1)).over(Window.partitionBy("__slice", KEY)).alias("__n"),
+        *[F.lag(c).over(w).alias(f"__lprev_{c}") for c in carry],
+        *[F.lead(c).over(w).alias(f"__lnext_{c}") for c in carry],
+    )
+    firsts = local.where(F.col("__rn") == 1).select(
+        "__slice", KEY, "__n", *[F.col(c).alias(f"__first_{c}") for c in carry]
+    )
+    lasts = local.where(F.col("__rn") == F.col("__n")).select(
+        "__slice", KEY, *[F.col(c).alias(f"__last_{c}") for c in carry]
+    )
+    per_slice = firsts.join(lasts, ["__slice", KEY])
+    ws = Window.partitionBy(KEY).orderBy("__slice")
+    bridges = per_slice.select(
+        "__slice",
+        KEY,
+        F.coalesce(F.sum("__n").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"),
+        F.lead("__slice").over(ws).isNull().alias("__last_slice"),
+        *[F.lag(f"__last_{c}").over(ws).alias(f"__bprev_{c}") for c in carry],
+        *[F.lead(f"__first_{c}").over(ws).alias(f"__bnext_{c}") for c in carry],
+    )
+    joined = local.join(bridges, ["__slice", KEY])
+    first_in_slice = F.col("__rn") == 1
+    last_in_slice = F.col("__rn") == F.col("__n")
+    out = joined.select(
+        *versions.columns,
+        (F.col("__rn") + F.col("__offset")).cast("int").alias("version_number"),
+        *[F.when(first_in_slice, F.col(f"__bprev_{c}")).otherwise(F.col(f"__lprev_{c}")).alias(f"__prev_{c}")
+          for c in carry],
+        *[F.when(last_in_slice, F.col(f"__bnext_{c}")).otherwise(F.col(f"__lnext_{c}")).alias(f"__next_{c}")
+          for c in carry],
+        (last_in_slice & F.col("__last_slice")).alias("is_current"),
+    )
+    return out
+
+
+def version_history(
+    changes: DataFrame, payload: tuple[str, ...] = ("policy_status", "term_premium"), slices: int | None = None
+) -> DataFrame:
     """Every version of every entity with the interval in which it was newest.
 
     ``valid_from`` is the change's source time; ``valid_to`` the next version's
     ``valid_from`` (NULL for the last, and possibly earlier than ``valid_from``
     where sequence and time disagree).
     """
-    versions = distinct_versions(changes)
-    w = _version_window(versions)
-    valid_from = epoch_ms_to_utc("gwcbi___payload_ts_ms")
-    return versions.select(
+    linked = linked_versions(changes, ("gwcbi___payload_ts_ms",), slices)
+    return linked.select(
         KEY,
-        F.row_number().over(w).cast("int").alias("version_number"),
+        "version_number",
         SEQUENCE_HEX,
         OPERATION,
         *payload,
-        valid_from.alias("valid_from"),
-        F.lead(valid_from).over(w).alias("valid_to"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
+        epoch_ms_to_utc("gwcbi___payload_ts_ms").alias("valid_from"),
+        epoch_ms_to_utc("__next_gwcbi___payload_ts_ms").alias("valid_to"),
+        "is_current",
         delete_flag(OPERATION).alias(DELETE_FLAG),
     )
 
 
-def status_transitions(changes: DataFrame, status: str = "policy_status") -> DataFrame:
+def status_transitions(changes: DataFrame, status: str = "policy_status", slices: int | None = None) -> DataFrame:
     """Counts of moves from one status to the next between consecutive versions."""
-    # Copies are judged on the whole row, so deduplicate before projecting.
-    versions = distinct_versions(changes).select(KEY, SEQUENCE_HEX, status, *[c for c in _ORDER_TIES if c in changes.columns])
-    w = _version_window(versions)
-    pairs = versions.select(F.lag(status).over(w).alias("from_status"), F.col(status).alias("to_status"))
+    linked = linked_versions(changes, (status,), slices)
     return (
-        pairs.where(F.col("from_status").isNotNull() & F.col("to_status").isNotNull())
+        linked.select(F.col(f"__prev_{status}").alias("from_status"), F.col(status).alias("to_status"))
+        .where(F.col("from_status").isNotNull() & F.col("to_status").isNotNull())
         .groupBy("from_status", "to_status")
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
