@@ -11,6 +11,7 @@ from tidemark.llm.language_id import identify_languages, train_language_models
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_duplicates import group_near_duplicates
 from tidemark.llm.quality_rules import certified_cutoffs, judge_quality, measure_texts
+from tidemark.llm.repeated_spans import remove_repeated_spans
 from tidemark.llm.sharding import shard_documents
 from tidemark.llm.toxicity import score_toxicity, train_toxicity
 from tidemark.llm.url_filter import judge_urls
@@ -94,3 +95,15 @@ def leaked_items(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies of every document: 85 % of all runs of three words in common."""
     return group_near_duplicates(read_table(spark, root, "documents"), words=3, percent=85)
+
+
+def repeated_spans(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents have."""
+    cut = remove_repeated_spans(read_table(spark, root, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
