@@ -6,8 +6,8 @@ documents need refining, and here only they get it:
 
 1. Of every 50 bytes one position is chosen by its content, so equal strings choose equal positions.
    These positions are put into buckets by their first 20 bytes.
-2. A bucket is refined by what follows: the stretch of text, cut where its content says so, in which each
-   position lies.  Of equal stretches all but the earliest document's are repeated as a whole.
+2. A bucket is refined by the bytes around: the stretch of all strings that chose the position.  Of equal
+   stretches all but the earliest document's are repeated as a whole.
 3. Where a bucket still holds several stretches, each string that chose the position goes into a bucket by
    all its 50 bytes, and the same rule decides.
 
@@ -17,6 +17,7 @@ matters.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,8 +33,6 @@ from tidemark.operators.history import reliable_checkpoint
 LENGTH = 50
 #: Bytes of the first buckets.
 PREFIX = 20
-#: One in so many chosen positions begins a new stretch.
-STRETCH = 4
 #: Groups of buckets, and of documents, for each shuffle partition.
 GROUPS = 4
 _PLACE = np.uint64((1 << 28) - 1)
@@ -44,7 +43,7 @@ _PACKED = "part int, known boolean, docs binary, names binary, stretches binary"
 class Marks:
     """Chosen positions: the strings that chose one start from ``first`` to ``last`` in text ``owner``.
 
-    ``prefix`` names the bucket of its first bytes and ``stretch`` all bytes of the stretch around it.
+    ``prefix`` names the bucket of its first bytes (in 52 bits) and ``stretch`` all bytes of those strings (in 40).
     """
 
     first: np.ndarray
@@ -73,18 +72,20 @@ class Marks:
             return cls.of(Texts(texts.data[:0], texts.offsets[:1]))
         first, last = inside[begins], np.append(inside[begins[1:] - 1], inside[-1])
         place = first + ((chosen[begins] & _PLACE).astype(np.int64) - first) % (1 << 28)
-        new = (names[place] % np.uint64(STRETCH) == 0) | (np.diff(owner[first], prepend=-1) != 0)
-        heads = np.flatnonzero(new)
-        whole = texts.hashes.of(first[heads], np.append(last[heads[1:] - 1], last[-1]) + LENGTH) >> np.uint64(24)
-        return cls(first, last, owner[first], names[place], whole[np.cumsum(new) - 1])
+        return cls(first, last, owner[first], names[place] >> np.uint64(12), texts.hashes.of(first, last + LENGTH) >> np.uint64(24))
 
 def _planes(values: np.ndarray) -> bytes:
-    """The numbers' first bytes, then their second ones and so on, which compresses well."""
-    return np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes()
+    """As many bytes of each number as the largest needs: first all lowest bytes, then the next ones, and so on."""
+    values = values.astype(np.uint64)
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
 
 
 def _numbers(planes: pa.Scalar) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes.as_buffer(), np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    data = np.frombuffer(planes.as_buffer(), np.uint8)
+    out = np.zeros(((len(data) - 1) // data[0], 8), np.uint8)
+    out[:, : data[0]] = data[1:].reshape(data[0], -1).T
+    return out.view(np.uint64).ravel()
 
 
 def _pack(part: np.ndarray, docs: np.ndarray, names: np.ndarray, stretches: np.ndarray | None = None) -> pa.RecordBatch:
@@ -180,6 +181,17 @@ def _ids(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
 
 
+def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the texts: they go through the shuffle twice."""
+    for rows in batches:
+        texts = pa.array([None if t is None else zlib.compress(t, 1) for t in rows["text"].cast(pa.binary()).to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([rows["part"], rows["doc_id"], texts], ["part", "doc_id", "text"])
+
+
+def _texts(rows: pa.Table) -> pa.Array:
+    return pa.array([b"" if t is None else zlib.decompress(t) for t in rows["text"].to_pylist()], pa.large_binary())
+
+
 class _Answers:
     """Answers for some documents, to look up."""
 
@@ -224,8 +236,8 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
 
     def string_names(texts: pa.Table, answers: pa.Table) -> pa.Table:
         ids, known = _ids(texts["doc_id"]), _Answers(answers)
-        found_docs, found_names = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for row, run in runs_of_texts(texts["text"].combine_chunks()):
+        found_docs, found_names, whole = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], _texts(texts)
+        for row, run in runs_of_texts(whole):
             _, _, strings, owner = known.strings(run, ids[row : row + len(run)])
             found_docs.append(owner)
             found_names.append(run.hashes.of(strings, strings + LENGTH))
@@ -233,8 +245,9 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
         return pa.Table.from_batches(_ask(np.concatenate(found_docs), found, np.zeros_like(found), parts))
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        ids, known, kept, starts, ends = _ids(texts["doc_id"]), _Answers(answers), [], [], []
-        for row, run in runs_of_texts(texts["text"].combine_chunks()):
+        ids, known, whole = _ids(texts["doc_id"]), _Answers(answers), _texts(texts)
+        kept, starts, ends = [], [], []
+        for row, run in runs_of_texts(whole):
             marks, done, strings, owner = known.strings(run, ids[row : row + len(run)])
             strings = strings[known.have(owner, _done(run.hashes.of(strings, strings + LENGTH)))]
             change = np.zeros(len(run.data) + 1, np.int64)
@@ -248,12 +261,11 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
                 kept.append(run.data[a:b][~gone[a:b]].tobytes())
                 starts.append(edges[::2])
                 ends.append(edges[1::2])
-        lengths = pc.fill_null(pc.binary_length(texts["text"]), 0).cast(pa.int64())
-        return pa.table([texts["doc_id"], lengths, pa.array(kept, pa.binary()), lists_of(starts), lists_of(ends)], ["doc_id", "n_bytes", "kept", "starts", "ends"])
+        return pa.table([texts["doc_id"], pc.binary_length(whole), pa.array(kept, pa.binary()), lists_of(starts), lists_of(ends)], ["doc_id", "n_bytes", "kept", "starts", "ends"])
 
     home = F.pmod(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), F.lit(parts)).cast("int")
     rows = docs.select(home.alias("part"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = rows.groupBy("part")
+    texts = rows.mapInArrow(_squeeze, "part int, doc_id long, text binary").groupBy("part")
     first = reliable_checkpoint(_answers(rows.select("doc_id", "text").mapInArrow(first_names, _PACKED), parts))
     strings = _answers(texts.cogroup(first.groupBy("part")).applyInArrow(string_names, _PACKED), parts)
     answers = first.union(reliable_checkpoint(strings))
