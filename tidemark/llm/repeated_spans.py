@@ -83,8 +83,9 @@ def _planes(values: np.ndarray) -> bytes:
 
 def _numbers(planes: pa.Scalar) -> np.ndarray:
     data = np.frombuffer(planes.as_buffer(), np.uint8)
-    out = np.zeros(((len(data) - 1) // data[0], 8), np.uint8)
-    out[:, : data[0]] = data[1:].reshape(data[0], -1).T
+    width = int(data[0])
+    out = np.zeros(((len(data) - 1) // width, 8), np.uint8)
+    out[:, :width] = data[1:].reshape(width, -1).T
     return out.view(np.uint64).ravel()
 
 
