@@ -269,7 +269,8 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     texts = rows.mapInArrow(_squeeze, "part int, doc_id long, text binary").groupBy("part")
     first = reliable_checkpoint(_answers(rows.select("doc_id", "text").mapInArrow(first_names, _PACKED), parts))
     strings = _answers(texts.cogroup(first.groupBy("part")).applyInArrow(string_names, _PACKED), parts)
-    answers = first.union(reliable_checkpoint(strings))
+    # Both uses of the texts stand in one plan, so Spark shuffles them once.
+    answers = first.union(strings)
     result = texts.cogroup(answers.groupBy("part")).applyInArrow(
         cut, "doc_id long, n_bytes long, kept binary, starts array<long>, ends array<long>"
     )
