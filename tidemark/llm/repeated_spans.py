@@ -33,8 +33,6 @@ from tidemark.operators.history import reliable_checkpoint
 LENGTH = 50
 #: Bytes of the first buckets.
 PREFIX = 20
-#: Groups of buckets, and of documents, for each shuffle partition.
-GROUPS = 4
 _PLACE = np.uint64((1 << 28) - 1)
 _PACKED = "part int, known boolean, docs binary, names binary, stretches binary"
 
@@ -226,7 +224,8 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     Null texts count as empty; a null ``doc_id`` comes after all others; documents with equal ids don't
     affect each other.  Other columns are ignored.
     """
-    parts = GROUPS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Every task packs a row for every part, so more parts than partitions would only make more rows.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def first_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
