@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import lowest_connected
@@ -75,10 +75,10 @@ def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     def batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for row, texts in runs_of_texts(rows["text"], lower=True):
-                sets = pa.array([s.tobytes() for s in texts.shingle_sets(words)], pa.binary())
+                sets = lists_of(texts.shingle_sets(words))
                 yield pa.RecordBatch.from_arrays([rows["doc_id"].slice(row, len(texts)), sets], ["doc", "shingles"])
 
-    return docs.mapInArrow(batch, "doc long, shingles binary")
+    return docs.mapInArrow(batch, "doc long, shingles array<long>")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -88,7 +88,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for rows in batches:
             keep = []
             for a, b in zip(rows["a"], rows["b"]):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+                a, b = a.values.to_numpy(), b.values.to_numpy()
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield pa.RecordBatch.from_arrays([rows["node"], rows["up"]], ["node", "up"]).filter(pa.array(keep, pa.bool_()))
@@ -107,8 +107,9 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id
     columns are ignored.
 
     Documents with equal sets are one from the start.  Within a band's bucket all members are compared
-    with a few of them, never all with all; members that are connected by then need no more comparison,
-    and others go on with the next few until every pair in the bucket is connected or compared.
+    with its most central ones, never all with all.  Members that are connected by then need no more
+    comparison, nor do those with too many shingles of their own to be similar to any other; the rest go
+    on with the next few until every pair in the bucket is connected, compared or ruled out.
     """
     sketches = reliable_checkpoint(_sketches(docs, words))
     same = ["n_shingles", "print1", "print2"]
@@ -123,25 +124,39 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = reliable_checkpoint(_shingle_sets(texts.join(wanted, "doc_id", "left_semi"), words))
 
+    # Shingles that no other candidate has bound from above what a document can have in common with any.
+    shingles = sets.select("doc", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    own = shingles.agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc")).where("n = 1").groupBy("doc").agg(F.count(F.lit(1)).alias("own"))
+    members = reliable_checkpoint(members.join(own, "doc", "left").withColumn("own", F.coalesce("own", F.lit(0))))
+
+    def could_link(common: Column, size: Column, other: Column) -> Column:
+        return 100 * common >= percent * (size + other - common)
+
     links = docs.sparkSession.createDataFrame([], "node long, up long")
     roots = links.withColumnRenamed("up", "root")
     members, pivots = members.withColumn("root", F.col("doc")), 1
     while True:
-        first = Window.partitionBy("bucket").orderBy("doc")
-        chosen = members.withColumn("n", F.row_number().over(first)).where(F.col("n") <= pivots)
-        chosen = chosen.select("bucket", F.col("doc").alias("up"), F.col("root").alias("up_root"), F.col("n_shingles").alias("up_size"))
-        similar_size = 100 * F.least("n_shingles", "up_size") >= percent * F.greatest("n_shingles", "up_size")
-        pairs = members.join(chosen, "bucket").where((F.col("root") != F.col("up_root")) & similar_size)
-        pairs = pairs.select(F.greatest("doc", "up").alias("node"), F.least("doc", "up").alias("up")).distinct()
-        links = reliable_checkpoint(links.union(_linked(pairs, sets, percent)))
-        roots = lowest_connected(links)
-        # Those compared with all others are done, and so are buckets in which all are connected.
-        left = members.drop("root").join(chosen.select("bucket", F.col("up").alias("doc")), ["bucket", "doc"], "left_anti")
-        left = left.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
-        open_buckets = left.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b")
-        members = reliable_checkpoint(left.join(open_buckets, "bucket", "left_semi").select("bucket", "doc", "n_shingles", "root"))
+        # A document is done if even the smallest one of its bucket is too large for what they can share.
+        smallest = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"), F.min("root").alias("a"), F.max("root").alias("b"))
+        members = members.join(smallest.where("a != b").select("bucket", "smallest"), "bucket")
+        common = F.col("n_shingles") - F.col("own")
+        members = reliable_checkpoint(members.where(could_link(common, F.col("n_shingles"), F.greatest("smallest", common))).drop("smallest"))
         if members.isEmpty():
             break
+        # Those with the fewest shingles of their own are most central to their group.
+        central = Window.partitionBy("bucket").orderBy(F.col("own") / F.col("n_shingles"), "doc")
+        chosen = members.withColumn("n", F.row_number().over(central)).where(F.col("n") <= pivots)
+        chosen = chosen.select("bucket", *[F.col(c).alias(f"up_{c}") for c in ("doc", "root", "n_shingles", "own")])
+        shared = F.least(common, F.col("up_n_shingles") - F.col("up_own"))
+        pairs = members.join(chosen, "bucket").where(
+            (F.col("root") != F.col("up_root")) & could_link(shared, F.col("n_shingles"), F.col("up_n_shingles"))
+        )
+        pairs = pairs.select(F.greatest("doc", "up_doc").alias("node"), F.least("doc", "up_doc").alias("up")).distinct()
+        links = reliable_checkpoint(links.union(_linked(pairs, sets, percent)))
+        roots = lowest_connected(links)
+        # Those compared with all others are done too.
+        left = members.drop("root").join(chosen.select("bucket", F.col("up_doc").alias("doc")), ["bucket", "doc"], "left_anti")
+        members = left.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
         pivots *= 8
 
     firsts = distinct.select(*same, F.col("first.doc_id").alias("node")).join(roots, "node", "left")
