@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from compare import data_dir
 from tidemark.plans import feed
 
 SCALES = ["sf0.01", "odd"]

@@ -84,7 +84,7 @@ def _audit_inputs(spark, beat_time, claimed):
 def _empty_history(spark, path):
     spark.createDataFrame(
         [], "cda_raw_table_name string, src_row_count bigint, tgt_raw_count bigint, parquet_write_timestamp timestamp_ntz, "
-        "schemahistory map<string,string>, target_load_timestamp timestamp_ntz, audit_diff bigint, "
+        "schemahistory string, target_load_timestamp timestamp_ntz, audit_diff bigint, "
         "audit_diff_percent decimal(8,4)",
     ).write.parquet(path)
 

@@ -1,6 +1,6 @@
 """Physical plans of the central queries: one shuffle, a group limit, no Python."""
 
-from conftest import data_dir
+from compare import data_dir
 from tidemark.plans import feed
 
 

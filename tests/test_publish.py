@@ -2,8 +2,7 @@
 
 import pytest
 
-from compare import assert_same, spark_rows
-from conftest import data_dir
+from compare import assert_same, data_dir, spark_rows
 from tidemark.operators import merge
 from tidemark.plans.publish import ViewNotBuildable, current_state_view_sql
 

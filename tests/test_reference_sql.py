@@ -4,8 +4,7 @@ import os
 
 import pytest
 
-from compare import assert_same, duck_connection, duck_rows, spark_rows
-from conftest import data_dir
+from compare import assert_same, data_dir, duck_connection, duck_rows, spark_rows
 from tidemark.plans import feed
 from tidemark.plans.sql import reference_names, reference_sql
 

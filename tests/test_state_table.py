@@ -2,8 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from compare import assert_same, spark_rows
-from conftest import data_dir
+from compare import assert_same, data_dir, spark_rows
 from tidemark.operators import merge
 from tidemark.streaming.state_table import CurrentStateTable
 

@@ -73,7 +73,8 @@ def diff_percent(diff: Column, source: Column) -> Column:
     Integer arithmetic on ten-thousandths avoids double rounding.  NULL when the
     source is 0 or NULL, or the percent would need more than four integer digits.
     """
-    ad, asrc = F.abs(diff), F.abs(source)
+    # Decimals first: a very large claimed count would overflow a long.
+    ad, asrc = F.abs(diff.cast("decimal(20,0)")), F.abs(source.cast("decimal(20,0)"))
     fits = (source != 0) & (ad * F.lit(100) <= asrc * F.lit(10000))
     n = (ad * F.lit(1_000_000)).cast("decimal(38,0)")
     d = asrc.cast("decimal(38,0)")

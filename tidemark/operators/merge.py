@@ -31,20 +31,18 @@ LOAD_COLUMNS = ("_batch",)
 
 # Bookkeeping columns used only to make ties between different rows with the
 # same sequence resolve the same way on every run.  Any tied row is correct.
-_TIE_BREAKERS = ("gwcbi___connector_ts_ms", "gwcbi___lsn", "gwcbi___tx_id")
+TIE_BREAKERS = ("gwcbi___connector_ts_ms", "gwcbi___lsn", "gwcbi___tx_id")
 
 
 def change_order(df: DataFrame, seq_col: str = SEQUENCE_HEX, newest_first: bool = True) -> list[Column]:
     """The ordering of changes by sequence, with stable tie-breakers.
 
-    After the sequence, later arrival wins, then every other column in table
-    order (greater first, NULL last), so different rows tied on the sequence
-    resolve the same way on every run and in every batch split.  The extra
-    sort keys are only compared between rows that tie on the sequence.
+    After the sequence, later arrival wins, then the greater log position and
+    transaction id (NULL last).  No other column takes part, so a query reads
+    only the columns it needs.
     ``newest_first=False`` gives the exact reverse, oldest first.
     """
-    breakers = [c for c in _TIE_BREAKERS if c in df.columns]
-    breakers += [c for c in df.columns if c not in breakers and c != seq_col]
+    breakers = [c for c in TIE_BREAKERS if c in df.columns]
     if newest_first:
         return [sequence_key(seq_col).desc_nulls_first()] + [F.col(c).desc_nulls_last() for c in breakers]
     return [sequence_key(seq_col).asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in breakers]
@@ -93,7 +91,7 @@ def state_as_of(changes: DataFrame, as_of_ms: int, keys: Sequence[str] = (KEY,))
 def deleted_entities(changes: DataFrame, label: str) -> DataFrame:
     """Entities whose newest change is a delete, with the delete's source time."""
     latest = latest_change_per_key(changes.select(KEY, OPERATION, SEQUENCE_HEX, label, "gwcbi___payload_ts_ms",
-                                                  *[c for c in _TIE_BREAKERS if c in changes.columns]))
+                                                  *[c for c in TIE_BREAKERS if c in changes.columns]))
     return latest.where(F.col(OPERATION) == 1).select(
         KEY, label, epoch_ms_to_utc("gwcbi___payload_ts_ms").alias("deleted_at")
     )
@@ -115,7 +113,7 @@ def current_state_counts(tables: dict[str, DataFrame]) -> DataFrame:
             F.lit(0).cast("bigint").alias("live_rows"),
             F.lit(0).cast("bigint").alias("deleted_rows"),
         )
-        ordering = [c for c in _TIE_BREAKERS if c in changes.columns]
+        ordering = [c for c in TIE_BREAKERS if c in changes.columns]
         state = latest_change_per_key(changes.select(KEY, OPERATION, SEQUENCE_HEX, *ordering)).agg(
             F.count(F.lit(1)).alias("current_rows"),
             F.count_if(delete_flag(OPERATION) == "N").alias("live_rows"),

@@ -50,7 +50,7 @@ def column_null_profile(df: DataFrame) -> DataFrame:
             "column_name",
             "null_rows",
             "total_rows",
-            (F.col("null_rows") / F.col("total_rows")).alias("null_share"),
+            F.try_divide("null_rows", "total_rows").alias("null_share"),
         )
         .orderBy("ordinal")
         .drop("ordinal")

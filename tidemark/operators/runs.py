@@ -215,13 +215,17 @@ def monitor_run(
     database: str,
     schema: str,
     retry_codes: Sequence[str] = RETRY_CODES,
+    started: DataFrame | None = None,
 ) -> DataFrame:
     """One row judging the latest run at ``as_of``: since, counts, verdict, retries.
 
+    ``started`` is an earlier result of :func:`last_run_start`, to go on judging that run.
+
     The run start is a one-row aggregate joined to the history on a constant
     key with a broadcast (its size is one row), so nothing is collected.
     """
-    start = last_run_start(run_log, as_of).select(F.col("event_timestamp").alias("since"), F.lit(1).alias("__one"))
+    start = last_run_start(run_log, as_of) if started is None else started
+    start = start.select(F.col("event_timestamp").alias("since"), F.lit(1).alias("__one"))
     rows = _attempt_rows(task_runs, database, schema).withColumn("__one", F.lit(1))
     rows = rows.join(F.broadcast(start), "__one").where(
         F.col("scheduled_time") >= _ntz_to_instant(F.col("since"))

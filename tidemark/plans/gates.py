@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import audit, runs
 from tidemark.plans.runlog import append_run_log
@@ -55,6 +56,8 @@ def audit_raw_counts(
         raise StaleFeed(f"heartbeat is stale: last updated {fresh['last_updated_mins']} minutes before {as_of}")
     entries = manifest_src.newest_entries(spark, manifest_documents)
     rows = audit.reconcile_counts(entries, raw_row_counts(raw_tables), as_of)
+    # The history keeps the schema versions as JSON text.
+    rows = rows.withColumn("schemahistory", F.to_json("schemahistory"))
     rows.write.mode("append").parquet(history_path)
     violations = audit.audit_violations(spark.read.parquet(history_path), threshold)
     summary = audit.audit_summary(violations, k).first()
@@ -92,11 +95,14 @@ def monitor_load_run(
     """
     append_run_log(spark, run_log_path, runs.MONITOR_STEP, env, as_of, status="STARTED")
     reloaded = False
+    # A reload logs a new run start, but the run being judged stays the same.
+    started = runs.last_run_start(spark.read.parquet(run_log_path), as_of if as_of is not None else datetime.now(timezone.utc).replace(tzinfo=None))
+    since = spark.createDataFrame(started.collect(), started.schema)
     for poll in range(max(polls, 1)):
         judged = runs.monitor_run(
             spark.read.parquet(run_log_path), task_runs(), catalog,
             as_of if as_of is not None else datetime.now(timezone.utc).replace(tzinfo=None),
-            database, raw_schema, retry_codes,
+            database, raw_schema, retry_codes, since,
         )
         row = judged.first()
         if row["retry_tasks"] and reload is not None and not reloaded:

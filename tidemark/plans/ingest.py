@@ -32,7 +32,7 @@ from tidemark.plans.runlog import append_run_log
 from tidemark.sources import listing as listing_src
 from tidemark.sources import manifest as manifest_src
 from tidemark.sources.raw_tables import SchemaConflict, create_raw_table
-from tidemark.streaming.loader import load_raw_table
+from tidemark.streaming.loader import LoadResult, load_raw_table
 
 # Error codes written to the run history.  Only RETRYABLE_ERROR is retried by
 # the monitor; the others need a person (a schema change, a missing table).
@@ -140,22 +140,22 @@ def load_all_raw_tables(
     attempted table: ``name, state, error_code, rows_loaded``.
     """
     append_run_log(spark, run_log_path, LOAD_ALL_STEP, env, as_of)
-    wanted = {t.upper() for t in tasks} if tasks else None
+    wanted = {t.upper() for t in tasks} if tasks is not None else None
     tables = [t for t in sorted(landings, key=str.lower) if wanted is None or task_name(t) in wanted]
 
     def attempt(table: str) -> tuple:
         scheduled = _now()
-        state, code, message, rows = "SUCCEEDED", None, None, 0
+        state, code, message, result = "SUCCEEDED", None, None, LoadResult()
         started = _now()
         try:
-            result = load_raw_table(spark, landings[table], layer.path(table), layer.checkpoint(table), table)
-            rows = result.rows_loaded
+            load_raw_table(spark, landings[table], layer.path(table), layer.checkpoint(table), table, result=result)
         except Exception as exc:  # one table's failure must not stop the run
             state, code = "FAILED", _error_code(exc)
-            message = "".join(traceback.format_exception_only(type(exc), exc)).strip()[:4000]
-            rows = None
+            message = "".join(traceback.format_exception_only(type(exc), exc)).strip()
+        if result.batches and layer.is_registered(table):
+            layer.register(table)  # published views see the new batches
         return (str(uuid.uuid4()), task_name(table), database, raw_schema, state, code, message,
-                scheduled, started, _now(), 1, rows)
+                scheduled, started, _now(), 1, result.rows_loaded)
 
     # Tables load concurrently: each is its own streaming query and Spark
     # schedules their jobs side by side on the cluster.

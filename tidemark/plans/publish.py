@@ -19,12 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions import CDC_BOOKKEEPING, OPERATION, SEQUENCE_HEX, SEQUENCE_WIDTH
 from tidemark.operators import discovery
-from tidemark.operators.merge import DELETE_FLAG, KEY, LOAD_COLUMNS
+from tidemark.operators.merge import DELETE_FLAG, KEY, LOAD_COLUMNS, TIE_BREAKERS
 from tidemark.plans.raw_layer import RawLayer
 from tidemark.sources.raw_tables import BATCH_COLUMN, SOURCE_FILE_COLUMN
 
-_ARRIVAL_TIE_BREAKERS = ("gwcbi___connector_ts_ms", "gwcbi___lsn", "gwcbi___tx_id")
-
 
 class ViewNotBuildable(ValueError):
     """A raw table lacks what a current-state view needs."""
@@ -43,8 +41,7 @@ def current_state_view_sql(source: str, columns: list[str]) -> str:
     for needed in (KEY, SEQUENCE_HEX, OPERATION):
         if needed not in lowered:
             raise ViewNotBuildable(f"no {needed} column")
-    breakers = [c for c in _ARRIVAL_TIE_BREAKERS if c in lowered]
-    breakers += [c for c in lowered if c not in breakers and c != SEQUENCE_HEX]
+    breakers = [c for c in TIE_BREAKERS if c in lowered]
     order = [f"lpad({_q(SEQUENCE_HEX)}, {SEQUENCE_WIDTH}, '0') DESC NULLS FIRST"]
     order += [f"{_q(lowered[c])} DESC NULLS LAST" for c in breakers]
     dropped = set(CDC_BOOKKEEPING) | set(LOAD_COLUMNS) | {BATCH_COLUMN.lower(), SOURCE_FILE_COLUMN.lower()}

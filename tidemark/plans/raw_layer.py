@@ -38,6 +38,9 @@ class RawLayer:
     def read(self, table: str) -> DataFrame:
         return read_raw_table(self.spark, self.path(table))
 
+    def is_registered(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{table.lower()}")
+
     def register(self, table: str) -> str:
         """Register (or refresh) ``table`` in the Spark catalog; returns its name.
 
@@ -49,7 +52,7 @@ class RawLayer:
             raise FileNotFoundError(f"table {table.upper()}: no raw table at {self.path(table)}")
         name = f"`{self.database}`.`{table.lower()}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        if not self.spark.catalog.tableExists(f"{self.database}.{table.lower()}"):
+        if not self.is_registered(table):
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             self.spark.sql(
                 f"CREATE TABLE {name} ({cols}, `{SOURCE_FILE_COLUMN}` string, `{BATCH_COLUMN}` bigint) "

@@ -88,10 +88,10 @@ def newest_file_per_folder(listing: DataFrame, suffix: str = INFERENCE_SUFFIX) -
 
 
 def newest_data_file(listing: DataFrame, suffix: str = INFERENCE_SUFFIX) -> DataFrame:
-    """Per table, the newest file among the newest file of each first-level folder."""
-    per_folder = newest_file_per_folder(listing, suffix)
+    """Per table, its newest data file in any folder, or in none; ties go to the smaller path."""
+    candidates = data_files(listing, suffix).select(first_segment("relative_path").alias("table_name"), "relative_path", "last_modified")
     return keep_first(
-        per_folder,
+        candidates,
         ["table_name"],
         [F.col("last_modified").desc_nulls_last(), F.col("relative_path").asc()],
     )

@@ -22,8 +22,20 @@ WRITE_TIME_FIELD = "lastSuccessfulWriteTimestamp"
 SCHEMA_HISTORY_FIELD = "schemaHistory"
 
 
-def _int_or_null(text_col: str) -> F.Column:
-    return F.when(F.col(text_col).rlike(r"^-?[0-9]+$"), F.expr(f"try_cast({text_col} AS BIGINT)"))
+def _int_or_null(text_col: str, number_col: str) -> F.Column:
+    """A whole JSON number in any notation, such as 1.2E7, or a string of digits; else NULL."""
+    digits = F.when(F.col(text_col).rlike(r"^-?[0-9]+$"), F.expr(f"try_cast({text_col} AS BIGINT)"))
+    whole = F.when(F.col(number_col) == F.floor(number_col), F.expr(f"try_cast({number_col} AS BIGINT)"))
+    return F.coalesce(digits, whole)
+
+
+def _json_number(field: str) -> str:
+    """SQL for a field that is a JSON number, not a string, as a decimal."""
+    path = f"e.value, '$.{field}'"
+    return (
+        f"CASE WHEN schema_of_variant(try_variant_get({path}, 'variant')) <> 'STRING' "
+        f"THEN try_cast(try_variant_get({path}, 'string') AS DECIMAL(38, 6)) END"
+    )
 
 
 def manifest_entries(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -40,6 +52,8 @@ def manifest_entries(spark: SparkSession, documents: DataFrame) -> DataFrame:
         SELECT d.manifest_id, d.written_at, e.key AS table_name,
                try_variant_get(e.value, '$.{COUNT_FIELD}', 'string') AS count_text,
                try_variant_get(e.value, '$.{WRITE_TIME_FIELD}', 'string') AS time_text,
+               {_json_number(COUNT_FIELD)} AS count_number,
+               {_json_number(WRITE_TIME_FIELD)} AS time_number,
                try_variant_get(e.value, '$.{SCHEMA_HISTORY_FIELD}', 'map<string,string>')
                    AS schema_history
         FROM {{documents}} d, LATERAL variant_explode(try_parse_json(d.body)) e
@@ -51,8 +65,8 @@ def manifest_entries(spark: SparkSession, documents: DataFrame) -> DataFrame:
         "manifest_id",
         "written_at",
         "table_name",
-        _int_or_null("count_text").alias("src_row_count"),
-        epoch_ms_to_utc(_int_or_null("time_text")).alias("parquet_write_timestamp"),
+        _int_or_null("count_text", "count_number").alias("src_row_count"),
+        epoch_ms_to_utc(_int_or_null("time_text", "time_number")).alias("parquet_write_timestamp"),
         "schema_history",
     )
 

@@ -9,10 +9,10 @@ The load is a Structured Streaming query over the table's landing folder:
   checkpoint commit replaces itself instead of duplicating rows;
 * files are read under the table's stored schema: columns match by name
   ignoring case, missing ones read as NULL;
-* before the stream starts, the schemas of landed files not yet loaded are
-  folded into the stored schema (new columns are added at the end, compatible
-  types widened); a type that cannot be read under the stored one fails the
-  load before anything is written.
+* the stream delivers file paths only; each micro-batch folds the schemas of its
+  files into the stored schema (new columns are added at the end, compatible
+  types widened) and reads them under the result; a type that cannot be read
+  under the stored one fails the batch before anything of it is written.
 
 Only names ending exactly in '.parquet' load.  Rows are never deduplicated:
 redelivered copies stay, as the changelog received them.  Run it on demand
@@ -29,14 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.sources.raw_tables import (
     BATCH_COLUMN,
     SOURCE_FILE_COLUMN,
     SchemaConflict,
     fold_schema,
-    loaded_files,
     loaded_path,
     read_raw_table,
     read_schema,
@@ -48,6 +46,7 @@ DATA_GLOB = "*.parquet"
 # it has seen; back-dated files must still load, so the age is effectively
 # unlimited.  The price is a seen-files log that keeps growing.
 MAX_FILE_AGE = "36500d"
+FILES_PER_BATCH = 10_000
 
 
 @dataclass
@@ -59,26 +58,6 @@ class LoadResult:
     schema_changed: bool = False
 
 
-def landed_data_files(spark: SparkSession, landing: str) -> DataFrame:
-    """Non-empty '.parquet' files under ``landing`` (path, size), contents unread."""
-    try:
-        listed = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", DATA_GLOB)
-            .load(landing)
-            .select("path", "length")
-        )
-    except AnalysisException:
-        return spark.createDataFrame([], "path string, length bigint")
-    return listed.where(F.col("length") > 0)
-
-
-def _normalise(path_col: F.Column) -> F.Column:
-    # binaryFile reports 'file:/x' and the stream's file metadata 'file:///x'.
-    return F.regexp_replace(path_col, r"^file:/+", "file:/")
-
-
 def _schema_folder(path: str, landing: str) -> str:
     rel = path.split(landing.rstrip("/").split(":", 1)[-1].rstrip("/") + "/", 1)[-1]
     return rel.split("/", 1)[0] if "/" in rel else ""
@@ -95,55 +74,36 @@ def _landed_schema(spark: SparkSession, paths: list[str], table: str) -> T.Struc
         return merged
 
 
-def fold_new_file_schemas(spark: SparkSession, landing: str, table_path: str, table: str = "") -> bool:
-    """Fold the schemas of landed files not yet loaded into the stored schema.
+def _fold_files(spark: SparkSession, landing: str, table_path: str, paths: list[str], table: str) -> tuple[T.StructType, bool]:
+    """The stored schema widened by that of ``paths``, and whether it changed.
 
     Files are grouped by their first-level (schema) folder, and each group's
-    footers are merged by Spark in parallel.  Returns whether the stored schema
-    changed.  Raises :class:`SchemaConflict` on an incompatible type.
+    footers are merged by Spark in parallel.  Raises :class:`SchemaConflict`
+    on an incompatible type, before anything is written.
     """
-    stored = read_schema(spark, table_path)
-    if stored is None:
-        raise FileNotFoundError(f"table {table or table_path}: no raw table at {table_path}")
-    files = landed_data_files(spark, landing).select(_normalise(F.col("path")).alias("path"))
-    done = loaded_files(spark, table_path).select(_normalise(F.col(SOURCE_FILE_COLUMN)).alias("path"))
-    new_paths = [r["path"] for r in files.join(done, "path", "left_anti").collect()]
-    if not new_paths:
-        return False
     groups: dict[str, list[str]] = defaultdict(list)
-    for p in new_paths:
-        groups[_schema_folder(p, landing)].append(p)
-    folded = stored
+    for path in paths:
+        groups[_schema_folder(path, landing)].append(path)
+    folded = stored = read_schema(spark, table_path)
     for folder in sorted(groups):
         folded = fold_schema(folded, _landed_schema(spark, groups[folder], table), table)
-    if folded == stored:
-        return False
-    write_schema(spark, table_path, folded)
-    return True
-
-
-def _batch_writer(spark: SparkSession, table_path: str, seen: list[int]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
-        batch.write.mode("overwrite").parquet(target)
-        files = spark.read.parquet(target).select(SOURCE_FILE_COLUMN).distinct()
-        files.write.mode("overwrite").parquet(f"{loaded_path(table_path)}/{BATCH_COLUMN}={batch_id}")
-        seen.append(batch_id)
+    if folded != stored:
+        write_schema(spark, table_path, folded)
+    return folded, folded != stored
 
-    return write
 
-
-def load_stream(spark: SparkSession, landing: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The streaming read of a landing folder under ``schema``, with file lineage."""
-    reader = (
-        spark.readStream.schema(schema)
+def landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int) -> DataFrame:
+    """The landing folder's data files as a stream of paths and lengths; contents stay unread."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", DATA_GLOB)
         .option("maxFileAge", MAX_FILE_AGE)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(landing)
+        .select("path", "length")
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(landing).select("*", F.col("_metadata.file_path").alias(SOURCE_FILE_COLUMN))
 
 
 def load_raw_table(
@@ -153,33 +113,54 @@ def load_raw_table(
     checkpoint: str,
     table: str = "",
     interval: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
+    result: LoadResult | None = None,
 ) -> LoadResult | StreamingQuery:
     """Append each landed file of one table to its raw table exactly once.
 
+    A micro-batch takes up to ``max_files_per_trigger`` files; the next one goes
+    on with the rest.  ``result`` is filled even when the load fails midway.
     Keep ``checkpoint`` with the table: a new checkpoint restarts batch ids and
     would overwrite earlier batches.
     """
-    result = LoadResult()
-    result.schema_changed = fold_new_file_schemas(spark, landing, table_path, table)
-    schema = read_schema(spark, table_path)
-    seen: list[int] = []
-    writer = (
-        load_stream(spark, landing, schema, max_files_per_trigger)
-        .writeStream.foreachBatch(_batch_writer(spark, table_path, seen))
-        .option("checkpointLocation", checkpoint)
-    )
+    if read_schema(spark, table_path) is None:
+        raise FileNotFoundError(f"table {table or table_path}: no raw table at {table_path}")
+    result = LoadResult() if result is None else result
+    conflicts: list[SchemaConflict] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        paths = [r["path"] for r in batch.where("length > 0").select("path").collect()]
+        if not paths:
+            return
+        try:
+            schema, changed = _fold_files(spark, landing, table_path, paths, table)
+        except SchemaConflict as conflict:
+            conflicts.append(conflict)
+            raise
+        rows = spark.read.schema(schema).parquet(*paths).select("*", F.col("_metadata.file_path").alias(SOURCE_FILE_COLUMN))
+        target = f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+        rows.write.mode("overwrite").parquet(target)
+        files = spark.read.parquet(target).select(SOURCE_FILE_COLUMN).distinct()
+        files.write.mode("overwrite").parquet(f"{loaded_path(table_path)}/{BATCH_COLUMN}={batch_id}")
+        result.schema_changed |= changed
+        result.batches.append(batch_id)
+
+    writer = landed_files(spark, landing, max_files_per_trigger).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if table:
         writer = writer.queryName(f"load_{table.lower()}")
     if interval is not None:
         return writer.trigger(processingTime=interval).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    result.batches = sorted(seen)
-    if seen:
-        raw = read_raw_table(spark, table_path, with_load_columns=True)
-        result.rows_loaded = raw.where(F.col(BATCH_COLUMN).isin(seen)).count()
+    try:
+        writer.trigger(availableNow=True).start().awaitTermination()
+    except Exception:
+        if conflicts:
+            raise conflicts[0] from None
+        raise
+    finally:
+        if result.batches:
+            raw = read_raw_table(spark, table_path, with_load_columns=True)
+            result.rows_loaded = raw.where(F.col(BATCH_COLUMN).isin(result.batches)).count()
     return result
 
 
-__all__ = ["LoadResult", "SchemaConflict", "fold_new_file_schemas", "landed_data_files", "load_raw_table", "load_stream"]
+__all__ = ["LoadResult", "SchemaConflict", "landed_files", "load_raw_table"]
