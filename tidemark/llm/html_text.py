@@ -1,7 +1,7 @@
 """Main text of web pages, found by consensus among the pages of a host.
 
 On every page the container that holds most of the running text votes with its generalised path, such as
-``body/div.content/article``.  Spark counts the votes per host.  Each page is then read again from the
+``/div.content/article``.  Spark counts the votes per host.  Each page is then read again from the
 container on its host's winning path, so that a page with little text or much clutter follows the others.
 """
 
@@ -27,9 +27,9 @@ _TOKEN = re.compile(
 _CLASS = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-CONTAINERS = frozenset("html body main article section div td center".split())
+CONTAINERS = frozenset("main article section div td center".split())
 BLOCKS = CONTAINERS | frozenset(
-    "p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre table tr th tbody thead tfoot figure figcaption address hr details summary caption".split()
+    "html body p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre table tr th tbody thead tfoot figure figcaption address hr details summary caption".split()
 )
 #: Elements and class words of everything around the article.
 CLUTTER_TAGS = frozenset("nav header footer aside form button select menu dialog label head object".split())
