@@ -7,6 +7,7 @@ of a language usually take; a text that takes far more is rejected.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -115,11 +116,12 @@ class CharacterModel:
 class LanguageModels:
     """The models of all languages, with one table of the runs of letters that any of them knows."""
 
-    def __init__(self, models: dict[str, CharacterModel], samples: dict[str, np.ndarray]):
+    def __init__(self, models: dict[str, CharacterModel], runs: dict[str, np.ndarray]):
+        """``runs`` has each language's distinct runs of ``ORDER`` symbols, end to end."""
         self.names = sorted(models)
         self.models = [models[n] for n in self.names]
-        symbols = np.concatenate([samples[n] for n in self.names]) if models else np.zeros(ORDER, np.uint32)
-        by_order, before = grams(symbols), contexts(symbols)
+        symbols = np.concatenate([runs[n] for n in self.names]) if models else np.zeros(ORDER, np.uint32)
+        by_order, before = [g[::ORDER] for g in grams(symbols)], [c[::ORDER] for c in contexts(symbols)]
         self.keys, first = np.unique(by_order[-1], return_index=True)
         by_order, before = [g[first] for g in by_order], [c[first] for c in before]
         self.table = np.array([m.log_likelihood(by_order, before) for m in self.models], np.float32)
@@ -178,15 +180,14 @@ def train_language_models(labelled: DataFrame, texts_per_language: int = 600) ->
         usual = float(np.median(means)) if means else 4.0
         spread = float(np.median(np.abs(np.array(means) - usual))) * 1.5 if means else 1.0
         letter = float(np.sqrt(np.median(variances))) if variances else 2.0
-        return pd.DataFrame({"lang": group["lang"].iloc[:1], "sample": [sample.tobytes()], "measures": [[usual, spread, letter]]})
-
-    fitted = rows.where(draw < shares[F.col("lang")]).groupBy("lang").applyInPandas(fit, "lang string, sample binary, measures array<double>")
-    models, samples = {}, {}
-    for lang, sample, measures in fitted.collect():
-        samples[lang] = np.frombuffer(sample, np.uint32)
-        models[lang] = CharacterModel.fit(samples[lang])
-        models[lang].usual, models[lang].spread, models[lang].letter_spread = measures
-    return LanguageModels(models, samples)
+        model.usual, model.spread, model.letter_spread = usual, spread, letter
+        _, first = np.unique(grams(sample)[-1], return_index=True)
+        runs = np.stack([sample[first + k] for k in range(ORDER)], axis=1)
+        return pd.DataFrame({"lang": group["lang"].iloc[:1], "model": [pickle.dumps(model)], "runs": [runs.tobytes()]})
+
+    drawn = rows.where(draw < shares[F.col("lang")])
+    fitted = drawn.groupBy("lang").applyInPandas(fit, "lang string, model binary, runs binary").collect()
+    return LanguageModels({r["lang"]: pickle.loads(r["model"]) for r in fitted}, {r["lang"]: np.frombuffer(r["runs"], np.uint32) for r in fitted})
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
