@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import lowest_connected
@@ -23,6 +23,8 @@ from tidemark.operators.history import reliable_checkpoint
 PLACES = 151
 ROWS = 5
 BANDS = PLACES // ROWS
+#: Buckets of up to this many documents that differ from a central one in the same shingle are compared pair by pair.
+FEW = 32
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -81,20 +83,39 @@ def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(batch, "doc long, shingles array<long>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``node``, ``up``) whose whole shingle sets are similar enough."""
+def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare documents (``node``) with a central one (``up``) by their whole shingle sets.
+
+    Besides ``linked``, whether the two are similar enough, it returns shingles that only one of them has, if
+    ``more`` asks for them.  Two documents differ from each other where just one of them differs from the
+    central one.  So if they are similar and not both linked with it, they share so many of these
+    differences that one is among the first ``sure`` of either (or, if one of them is linked, among the
+    first ``sure`` of that one and all listed ones of the other).
+    """
 
     def batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            keep = []
-            for a, b in zip(rows["a"], rows["b"]):
+            linked, first, sure = [], [], []
+            for more, a, b in zip(rows["more"].to_pylist(), rows["a"], rows["b"]):
                 a, b = a.values.to_numpy(), b.values.to_numpy()
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield pa.RecordBatch.from_arrays([rows["node"], rows["up"]], ["node", "up"]).filter(pa.array(keep, pa.bool_()))
-
-    first = pairs.join(sets.select(F.col("doc").alias("node"), F.col("shingles").alias("a")), "node")
-    return first.join(sets.select(F.col("doc").alias("up"), F.col("shingles").alias("b")), "up").mapInArrow(batch, "node long, up long")
+                extra = np.setdiff1d(a, b, assume_unique=True)
+                both = len(a) - len(extra)
+                n = len(a) + len(b) - 2 * both
+                linked.append(100 * both >= percent * (n + both))
+                # More than this many differences are shared with any similar document that is not linked.
+                shared = (n * (100 + percent) + (100 - percent) * (len(b) - len(a))) // (2 * (100 + percent))
+                # A similar document lacks no more than this many.
+                most = len(a) * (100 - percent) // percent + 1
+                sure.append(min(n - shared, most))
+                listed = (sure[-1] if linked[-1] else most) if more else 0
+                # Additions come first: they are rarer than omissions.
+                first.append(np.concatenate([np.sort(extra), np.setdiff1d(b, a, assume_unique=True)])[:listed])
+            columns = [rows["node"], rows["up"], pa.array(linked, pa.bool_()), lists_of(first), pa.array(sure, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "up", "linked", "differences", "sure"])
+
+    one = pairs.join(sets.select(F.col("doc").alias("node"), F.col("shingles").alias("a")), "node")
+    two = one.join(sets.select(F.col("doc").alias("up"), F.col("shingles").alias("b")), "up")
+    return two.mapInArrow(batch, "node long, up long, linked boolean, differences array<long>, sure int")
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, ids_to_broadcast: int = 5_000_000) -> DataFrame:
@@ -107,16 +128,16 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id
     columns are ignored.
 
     Documents with equal sets are one from the start.  Within a band's bucket all members are compared
-    with its most central ones, never all with all.  Members that are connected by then need no more
-    comparison, nor do those with too many shingles of their own to be similar to any other; the rest go
-    on with the next few until every pair in the bucket is connected, compared or ruled out.
+    with its most central one, never all with all.  Those that differ from it in the same shingle then form
+    smaller buckets, and so on until few members are left or all are connected.  Documents with too many
+    shingles of their own to be similar to any other are left out.  No similar pair of a bucket is lost.
     """
     sketches = reliable_checkpoint(_sketches(docs, words))
     same = ["n_shingles", "print1", "print2"]
     distinct = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     members = distinct.select(F.explode("first.bands").alias("bucket"), F.col("first.doc_id").alias("doc"), "n_shingles")
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = reliable_checkpoint(members.join(shared, "bucket", "left_semi"))
+    members = reliable_checkpoint(members.join(shared, "bucket"))
 
     wanted = reliable_checkpoint(members.select(F.col("doc").alias("doc_id")).distinct())
     if wanted.count() <= ids_to_broadcast:
@@ -134,30 +155,45 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id
 
     links = docs.sparkSession.createDataFrame([], "node long, up long")
     roots = links.withColumnRenamed("up", "root")
-    members, pivots = members.withColumn("root", F.col("doc")), 1
+    # A document that shares many large buckets is central to its group.
+    known = reliable_checkpoint(members.groupBy("doc", "n_shingles", "own").agg(F.sum("n").alias("near")))
+    members = members.select("bucket", "doc").join(known, "doc").withColumns({"root": F.col("doc"), "linked": F.lit(False), "sure": F.lit(True)})
+    pairwise = 0
     while True:
         # A document is done if even the smallest one of its bucket is too large for what they can share.
-        smallest = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"), F.min("root").alias("a"), F.max("root").alias("b"))
-        members = members.join(smallest.where("a != b").select("bucket", "smallest"), "bucket")
+        buckets = members.groupBy("bucket").agg(
+            F.min("n_shingles").alias("smallest"), F.min("root").alias("a"), F.max("root").alias("b"), F.bool_or("linked").alias("any_linked")
+        )
         common = F.col("n_shingles") - F.col("own")
-        members = reliable_checkpoint(members.where(could_link(common, F.col("n_shingles"), F.greatest("smallest", common))).drop("smallest"))
+        members = members.join(buckets.where("a != b").drop("a", "b"), "bucket").where("sure OR any_linked")
+        members = reliable_checkpoint(members.where(could_link(common, F.col("n_shingles"), F.greatest("smallest", common))))
         if members.isEmpty():
             break
-        # Those with the fewest shingles of their own are most central to their group.
-        central = Window.partitionBy("bucket").orderBy(F.col("own") / F.col("n_shingles"), "doc")
-        chosen = members.withColumn("n", F.row_number().over(central)).where(F.col("n") <= pivots)
-        chosen = chosen.select("bucket", *[F.col(c).alias(f"up_{c}") for c in ("doc", "root", "n_shingles", "own")])
-        shared = F.least(common, F.col("up_n_shingles") - F.col("up_own"))
-        pairs = members.join(chosen, "bucket").where(
-            (F.col("root") != F.col("up_root")) & could_link(shared, F.col("n_shingles"), F.col("up_n_shingles"))
-        )
-        pairs = pairs.select(F.greatest("doc", "up_doc").alias("node"), F.least("doc", "up_doc").alias("up")).distinct()
-        links = reliable_checkpoint(links.union(_linked(pairs, sets, percent)))
+        # The order is the same in all buckets, so that the members of new buckets all come after the central
+        # document of the old one, and the loop ends.
+        central = F.min(F.struct((-F.col("near")).alias("near"), F.col("doc").alias("up")))
+        central = members.groupBy("bucket").agg(central.alias("central"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        star = members.join(central.where(F.col("n") > pairwise).select("bucket", "central.up", (F.col("n") > 2).alias("more")), "bucket")
+        pairs = star.where("doc != up").select(F.col("doc").alias("node"), "up", "more")
+        if pairwise:
+            few = members.join(central.where(F.col("n") <= pairwise).select("bucket"), "bucket")
+            few = few.select("bucket", "doc", "root", "n_shingles", common.alias("common"), "linked", "sure")
+            other = few.select("bucket", *[F.col(c).alias(f"up_{c}") for c in few.columns[1:]])
+            two = few.join(other, "bucket").where("doc > up_doc AND root != up_root AND (sure AND up_sure OR linked OR up_linked)")
+            two = two.where(could_link(F.least("common", "up_common"), F.col("n_shingles"), F.col("up_n_shingles")))
+            pairs = pairs.union(two.select("doc", "up_doc", F.lit(False)))
+        pairs = pairs.groupBy("node", "up").agg(F.bool_or("more").alias("more"))
+        compared = reliable_checkpoint(_differences(pairs, sets, percent))
+        links = reliable_checkpoint(links.union(compared.where("linked").select("node", "up")))
         roots = lowest_connected(links)
-        # Those compared with all others are done too.
-        left = members.drop("root").join(chosen.select("bucket", F.col("up_doc").alias("doc")), ["bucket", "doc"], "left_anti")
-        members = left.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
-        pivots *= 8
+        members = (
+            compared.select(F.col("node").alias("doc"), "up", "linked", F.col("sure").alias("n_sure"), F.posexplode("differences").alias("at", "shingle"))
+            .select(F.xxhash64("up", "shingle").alias("bucket"), "doc", "linked", (F.col("at") < F.col("n_sure")).alias("sure"))
+            .join(known, "doc")
+            .join(roots.withColumnRenamed("node", "doc"), "doc", "left")
+            .withColumn("root", F.coalesce("root", "doc"))
+        )
+        pairwise = FEW
 
     firsts = distinct.select(*same, F.col("first.doc_id").alias("node")).join(roots, "node", "left")
     component = F.coalesce("root", "node", "doc_id")
