@@ -23,7 +23,8 @@ from tidemark.operators.history import reliable_checkpoint
 PLACES = 151
 ROWS = 5
 BANDS = PLACES // ROWS
-#: Buckets of up to this many documents that differ from a central one in the same shingle are compared pair by pair.
+#: Buckets of up to this many documents that differ from a central one in the same shingle are compared pair by pair;
+#: four times as many in each further pass, so that the number of passes grows with the logarithm of a group.
 FEW = 32
 
 
@@ -153,8 +154,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id
     def could_link(common: Column, size: Column, other: Column) -> Column:
         return 100 * common >= percent * (size + other - common)
 
-    links = docs.sparkSession.createDataFrame([], "node long, up long")
-    roots = links.withColumnRenamed("up", "root")
+    roots = docs.sparkSession.createDataFrame([], "node long, root long")
     # A document that shares many large buckets is central to its group.
     known = reliable_checkpoint(members.groupBy("doc", "n_shingles", "own").agg(F.sum("n").alias("near")))
     members = members.select("bucket", "doc").join(known, "doc").withColumns({"root": F.col("doc"), "linked": F.lit(False), "sure": F.lit(True)})
@@ -184,8 +184,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id
             pairs = pairs.union(two.select("doc", "up_doc", F.lit(False)))
         pairs = pairs.groupBy("node", "up").agg(F.bool_or("more").alias("more"))
         compared = reliable_checkpoint(_differences(pairs, sets, percent))
-        links = reliable_checkpoint(links.union(compared.where("linked").select("node", "up")))
-        roots = lowest_connected(links)
+        roots = lowest_connected(roots.union(compared.where("linked").select("node", "up")).withColumnRenamed("root", "up"))
         members = (
             compared.select(F.col("node").alias("doc"), "up", "linked", F.col("sure").alias("n_sure"), F.posexplode("differences").alias("at", "shingle"))
             .select(F.xxhash64("up", "shingle").alias("bucket"), "doc", "linked", (F.col("at") < F.col("n_sure")).alias("sure"))
@@ -193,7 +192,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id
             .join(roots.withColumnRenamed("node", "doc"), "doc", "left")
             .withColumn("root", F.coalesce("root", "doc"))
         )
-        pairwise = FEW
+        pairwise = max(FEW, 4 * pairwise)
 
     firsts = distinct.select(*same, F.col("first.doc_id").alias("node")).join(roots, "node", "left")
     component = F.coalesce("root", "node", "doc_id")
