@@ -27,8 +27,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     models = train_language_models(docs)
     if not models.names:
         return docs
-    judged = identify_languages(docs.select(F.struct("*").alias("document"), "text"), models, keep=("document",))
-    return judged.where("accepted").select("document.*")
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    judged = identify_languages(docs.select(others.alias("document"), "text"), models, keep=("document", "text"))
+    return judged.where("accepted").select(*["text" if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

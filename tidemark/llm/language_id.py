@@ -8,7 +8,7 @@ of a language usually take; a text that takes far more is rejected.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -27,6 +27,8 @@ TOLERANCE = 8.0
 #: Least standard deviation of the mean between texts, for languages with few or uniform texts.
 LEAST_SPREAD = 0.08
 UNKNOWN = "und"
+#: Bytes of text that a task scores at once; scoring takes some hundred times as much memory.
+SCORED_BYTES = 1 << 18
 
 
 @cache
@@ -49,6 +51,8 @@ def letter_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     offsets = np.searchsorted(start, texts.offsets)
     kept = symbols != 0
     kept[1:] |= symbols[:-1] != 0
+    first = offsets[:-1][offsets[:-1] < len(symbols)]
+    kept[first] = symbols[first] != 0  # whatever text comes before
     offsets = np.concatenate(([0], np.cumsum(kept)))[offsets]
     pad = ORDER - 1
     return np.insert(symbols[kept], np.repeat(offsets[:-1], pad), 0), offsets + pad * np.arange(len(offsets))
@@ -69,6 +73,29 @@ def contexts(symbols: np.ndarray) -> list[np.ndarray]:
     return [np.zeros(len(before[0]), np.uint64), *before[: ORDER - 1]]
 
 
+def distinct_runs(pieces: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of ``ORDER`` symbols in all pieces, one per row, and how often each occurs.
+
+    Runs that end in two zeros lie between texts and don't count.
+    """
+    runs, counts = [np.zeros((0, ORDER), np.uint32)], [np.zeros(0, np.int64)]
+    for symbols in pieces:
+        _, first, n = np.unique(grams(symbols)[-1], return_index=True, return_counts=True)
+        rows = symbols[first[:, None] + np.arange(ORDER)]
+        real = rows[:, -2:].any(axis=1)
+        runs.append(rows[real])
+        counts.append(n[real])
+    rows = np.concatenate(runs)
+    _, first, which = np.unique(run_hashes(rows)[0][-1], return_index=True, return_inverse=True)
+    return rows[first], np.bincount(which, np.concatenate(counts), len(first))
+
+
+def run_hashes(runs: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """:func:`grams` and :func:`contexts` of the last symbol of each run."""
+    symbols = runs.ravel() if len(runs) else np.zeros(ORDER, np.uint32)
+    return [g[::ORDER][: len(runs)] for g in grams(symbols)], [c[::ORDER][: len(runs)] for c in contexts(symbols)]
+
+
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return at, keys[at] == wanted
@@ -85,20 +112,21 @@ class CharacterModel:
     letter_spread: float = 0.0
 
     @classmethod
-    def fit(cls, symbols: np.ndarray) -> CharacterModel:
-        real = np.flatnonzero(symbols[ORDER - 1 :] + symbols[ORDER - 2 : -1])
-        by_order, before = [g[real] for g in grams(symbols)], [c[real] for c in contexts(symbols)]
+    def fit(cls, runs: np.ndarray, counts: np.ndarray) -> CharacterModel:
+        """From the result of :func:`distinct_runs`."""
+        by_order, before = run_hashes(runs)
         model = cls([], [])
         for k in range(ORDER):
             if k == ORDER - 1:
-                keys, first, counts = np.unique(by_order[k], return_index=True, return_counts=True)
+                keys, first = np.unique(by_order[k], return_index=True)
+                seen = counts[first]
             else:  # in how many different surroundings to the left a shorter run occurs
                 _, longer = np.unique(by_order[k + 1], return_index=True)
-                keys, first, counts = np.unique(by_order[k][longer], return_index=True, return_counts=True)
+                keys, first, seen = np.unique(by_order[k][longer], return_index=True, return_counts=True)
                 first = longer[first]
             names, which = np.unique(before[k][first], return_inverse=True)
-            total = np.bincount(which, counts)
-            model.grams.append((keys, np.maximum(counts - DISCOUNT, 0) / total[which]))
+            total = np.bincount(which, seen)
+            model.grams.append((keys, np.maximum(seen - DISCOUNT, 0) / total[which]))
             model.contexts.append((names, DISCOUNT * np.bincount(which) / total))
         return model
 
@@ -117,11 +145,10 @@ class LanguageModels:
     """The models of all languages, with one table of the runs of letters that any of them knows."""
 
     def __init__(self, models: dict[str, CharacterModel], runs: dict[str, np.ndarray]):
-        """``runs`` has each language's distinct runs of ``ORDER`` symbols, end to end."""
+        """``runs`` has each language's distinct runs of ``ORDER`` symbols, one per row."""
         self.names = sorted(models)
         self.models = [models[n] for n in self.names]
-        symbols = np.concatenate([runs[n] for n in self.names]) if models else np.zeros(ORDER, np.uint32)
-        by_order, before = [g[::ORDER] for g in grams(symbols)], [c[::ORDER] for c in contexts(symbols)]
+        by_order, before = run_hashes(np.concatenate([np.zeros((0, ORDER), np.uint32), *(runs[n] for n in self.names)]))
         self.keys, first = np.unique(by_order[-1], return_index=True)
         by_order, before = [g[first] for g in by_order], [c[first] for c in before]
         self.table = np.array([m.log_likelihood(by_order, before) for m in self.models], np.float32)
@@ -165,11 +192,11 @@ def train_language_models(labelled: DataFrame, texts_per_language: int = 600) ->
         texts = [t for t in sorted(group["text"])]
         held = texts[::5] if len(texts) >= 10 else []
         own = [t for i, t in enumerate(texts) if not held or i % 5]
-        pieces = [letter_runs(t)[0] for _, t in runs_of_texts(pa.array(own))]
-        sample = np.concatenate([*pieces, np.zeros(1, np.uint32)])
-        model = CharacterModel.fit(sample)
+        # The 0 at the end closes the last word.
+        runs, counts = distinct_runs(np.append(letter_runs(t)[0], np.uint32(0)) for _, t in runs_of_texts(pa.array(own), size=SCORED_BYTES))
+        model = CharacterModel.fit(runs, counts)
         means, variances, lengths = [], [], []
-        for _, text in runs_of_texts(pa.array(held or own)):
+        for _, text in runs_of_texts(pa.array(held or own), size=SCORED_BYTES):
             symbols, offsets = letter_runs(text)
             logs = -model.log_likelihood(grams(symbols), contexts(symbols))
             for a, b in zip(offsets[:-1], offsets[1:] - (ORDER - 1)):
@@ -181,13 +208,11 @@ def train_language_models(labelled: DataFrame, texts_per_language: int = 600) ->
         spread = float(np.median(np.abs(np.array(means) - usual))) * 1.5 if means else 1.0
         letter = float(np.sqrt(np.median(variances))) if variances else 2.0
         model.usual, model.spread, model.letter_spread = usual, spread, letter
-        _, first = np.unique(grams(sample)[-1], return_index=True)
-        runs = np.stack([sample[first + k] for k in range(ORDER)], axis=1)
         return pd.DataFrame({"lang": group["lang"].iloc[:1], "model": [pickle.dumps(model)], "runs": [runs.tobytes()]})
 
     drawn = rows.where(draw < shares[F.col("lang")])
     fitted = drawn.groupBy("lang").applyInPandas(fit, "lang string, model binary, runs binary").collect()
-    return LanguageModels({r["lang"]: pickle.loads(r["model"]) for r in fitted}, {r["lang"]: np.frombuffer(r["runs"], np.uint32) for r in fitted})
+    return LanguageModels({r["lang"]: pickle.loads(r["model"]) for r in fitted}, {r["lang"]: np.frombuffer(r["runs"], np.uint32).reshape(-1, ORDER) for r in fitted})
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -198,11 +223,13 @@ def identify_languages(docs: DataFrame, models: LanguageModels, keep: tuple[str,
     tie the first name wins.  ``keep`` may not hold a column named like the results.
     """
     names = np.array([*models.names, UNKNOWN], object)
+    # A text that is kept goes through the task once.
+    text = "text" if "text" in keep else "__text"
 
     def batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             best, score, accepted = [np.zeros(0, int)], [np.zeros(0)], [np.zeros(0, bool)]
-            for _, texts in runs_of_texts(rows["__text"]):
+            for _, texts in runs_of_texts(rows[text], size=SCORED_BYTES):
                 if not models.names:
                     best.append(np.zeros(len(texts), int))
                     score.append(np.zeros(len(texts)))
@@ -223,4 +250,5 @@ def identify_languages(docs: DataFrame, models: LanguageModels, keep: tuple[str,
     schema = docs.select(*keep).schema
     for name, kind in (("lang_pred", "string"), ("score", "double"), ("accepted", "boolean")):
         schema = schema.add(name, kind)
-    return docs.select(*keep, F.col("text").alias("__text")).mapInArrow(batch, schema)
+    sent = docs.select(*keep) if text in keep else docs.select(*keep, F.col("text").alias(text))
+    return sent.mapInArrow(batch, schema)

@@ -132,8 +132,8 @@ def joined(hashes: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def runs_of_texts(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, Texts]]:
-    """Cut an Arrow column of strings into runs; yields the first row's index and the texts.  Null is empty."""
+def runs_of_texts(column: pa.Array, lower: bool = False, size: int = RUN_BYTES) -> Iterator[tuple[int, Texts]]:
+    """Cut an Arrow column of strings into runs of about ``size`` bytes; yields the first row's index and the texts.  Null is empty."""
     binary = column.fill_null("" if pa.types.is_string(column.type) or pa.types.is_large_string(column.type) else b"")
     binary = binary.cast(pa.large_binary())
     if not len(binary):
@@ -143,7 +143,7 @@ def runs_of_texts(column: pa.Array, lower: bool = False) -> Iterator[tuple[int,
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     row = 0
     while row < len(binary):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + RUN_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         part = data[offsets[row] : offsets[end]]
         yield row, Texts(LOWER[part] if lower else part, offsets[row : end + 1] - offsets[row])
         row = end
