@@ -123,6 +123,16 @@ def test_back_dated_file_still_loads(spark, scratch):
     assert read_raw_table(spark, table).count() == 2
 
 
+def test_new_checkpoint_never_overwrites_earlier_batches(spark, scratch):
+    landing, table = f"{scratch}/landing", f"{scratch}/raw"
+    create_raw_table(spark, table, spark.createDataFrame([], SCHEMA).schema)
+    _land(spark, [(1, 2, "a")], f"{landing}/a")
+    load_raw_table(spark, landing, table, f"{scratch}/ck")
+    with pytest.raises(ValueError, match="no checkpoint"):
+        load_raw_table(spark, landing, table, f"{scratch}/other")
+    assert read_raw_table(spark, table).count() == 1
+
+
 def test_batch_replayed_after_a_crash_is_not_duplicated(spark, scratch):
     import os
 

@@ -31,6 +31,18 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert spark_rows(table.state()) == before
 
 
+def test_rows_replayed_under_a_new_key_change_nothing_and_a_new_reader_agrees(spark, scratch):
+    changes = _policies(spark)
+    table = CurrentStateTable(spark, f"{scratch}/state")
+    for i in range(3):
+        assert table.merge(changes, f"copy-{i}")
+    want = spark_rows(merge.current_state(changes))
+    assert_same(spark_rows(table.state()), want, "same writer")
+    again = CurrentStateTable(spark, f"{scratch}/state")
+    assert again.has_batch("copy-0") and not again.merge(changes, "copy-0")
+    assert_same(spark_rows(again.state()), want, "new reader")
+
+
 def test_older_change_never_replaces_newer(spark, scratch):
     changes = _policies(spark)
     newest = merge.latest_change_per_key(changes)

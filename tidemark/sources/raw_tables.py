@@ -2,7 +2,7 @@
 
 Layout of a raw table at ``<path>``::
 
-    <path>/_schema/           the stored schema (one JSON text row)
+    <path>/_schema/           the stored schemas (one JSON text row each); the newest counts
     <path>/_loaded/           which landed files each load batch read
     <path>/_batch=<n>/        rows appended by load batch n
 
@@ -37,21 +37,24 @@ def loaded_path(path: str) -> str:
     return f"{path.rstrip('/')}/_loaded"
 
 
-def read_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    """The stored schema of a raw table, or None if the table does not exist."""
+def _schema_versions(spark: SparkSession, path: str) -> list[dict]:
     try:
-        rows = spark.read.text(_schema_path(path)).collect()
+        return [json.loads(r[0]) for r in spark.read.text(_schema_path(path)).collect()]
     except AnalysisException:
-        return None
-    if not rows:
-        return None
-    return T.StructType.fromJson(json.loads(rows[0][0]))
+        return []
+
+
+def read_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The stored schema of a raw table, or None if the table does not exist."""
+    newest = max(_schema_versions(spark, path), key=lambda s: s["version"], default=None)
+    return newest and T.StructType.fromJson(newest["schema"])
 
 
 def write_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Store a raw table's schema (replacing any earlier one)."""
-    text = json.dumps(schema.jsonValue())
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(_schema_path(path))
+    """Store a raw table's schema beside earlier ones, so that a stop midway leaves the last one in force."""
+    version = max((s["version"] for s in _schema_versions(spark, path)), default=0) + 1
+    text = json.dumps({"version": version, "schema": schema.jsonValue()})
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(_schema_path(path))
 
 
 def create_raw_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:

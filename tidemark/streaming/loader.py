@@ -29,12 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from tidemark.sources.raw_tables import (
     BATCH_COLUMN,
     SOURCE_FILE_COLUMN,
     SchemaConflict,
     fold_schema,
+    loaded_files,
     loaded_path,
     read_raw_table,
     read_schema,
@@ -92,6 +94,14 @@ def _fold_files(spark: SparkSession, landing: str, table_path: str, paths: list[
     return folded, folded != stored
 
 
+def _is_new(spark: SparkSession, checkpoint: str) -> bool:
+    try:
+        spark.read.text(f"{checkpoint.rstrip('/')}/metadata")
+    except AnalysisException:
+        return True
+    return False
+
+
 def landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int) -> DataFrame:
     """The landing folder's data files as a stream of paths and lengths; contents stay unread."""
     return (
@@ -120,11 +130,13 @@ def load_raw_table(
 
     A micro-batch takes up to ``max_files_per_trigger`` files; the next one goes
     on with the rest.  ``result`` is filled even when the load fails midway.
-    Keep ``checkpoint`` with the table: a new checkpoint restarts batch ids and
-    would overwrite earlier batches.
+    Keep ``checkpoint`` with the table: a new one would restart batch ids and
+    overwrite earlier batches, so a table with batches refuses it.
     """
     if read_schema(spark, table_path) is None:
         raise FileNotFoundError(f"table {table or table_path}: no raw table at {table_path}")
+    if _is_new(spark, checkpoint) and not loaded_files(spark, table_path).isEmpty():
+        raise ValueError(f"table {table or table_path}: it has batches, but {checkpoint} holds no checkpoint")
     result = LoadResult() if result is None else result
     conflicts: list[SchemaConflict] = []
 
