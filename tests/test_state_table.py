@@ -33,8 +33,8 @@ def test_replayed_batch_changes_nothing(spark, scratch):
 
 def test_rows_replayed_under_a_new_key_change_nothing_and_a_new_reader_agrees(spark, scratch):
     changes = _policies(spark)
-    table = CurrentStateTable(spark, f"{scratch}/state")
-    for i in range(3):
+    table = CurrentStateTable(spark, f"{scratch}/state", compact_after=2)
+    for i in range(5):  # the fourth merge writes the whole state
         assert table.merge(changes, f"copy-{i}")
     want = spark_rows(merge.current_state(changes))
     assert_same(spark_rows(table.state()), want, "same writer")

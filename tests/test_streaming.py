@@ -1,8 +1,10 @@
 """Streaming jobs restarted from their checkpoints equal their batch versions."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_same, data_dir, spark_rows
+from tidemark.functions import OPERATION, delete_flag
 from tidemark.operators import merge
 from tidemark.streaming.state_table import CurrentStateTable
 from tidemark.streaming.versioned import VersionedTable
@@ -47,4 +49,10 @@ def test_streamed_current_state_survives_a_restart(spark, scratch):
         q.awaitTermination()
 
     _land_in_two(spark, claims, f"{scratch}/source", run)
-    assert_same(spark_rows(state.state()), spark_rows(merge.current_state(claims)), "streamed state")
+    # Different changes of a claim can tie in every ordering column; any one of them is its state, taken whole.
+    place = F.rank().over(Window.partitionBy("id").orderBy(*merge.change_order(claims)))
+    first = merge.strip_cdc_columns(claims.withColumn("place", place).where("place = 1").drop("place"))
+    allowed = first.withColumn(merge.DELETE_FLAG, delete_flag(OPERATION))
+    found = state.state()
+    assert found.subtract(allowed.select(found.columns)).isEmpty()
+    assert_same(spark_rows(found.select("id")), spark_rows(claims.select("id").distinct()), "one row per claim")

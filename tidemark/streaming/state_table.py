@@ -1,27 +1,24 @@
 """A stored current-state table kept up to date batch by batch.
 
 The table holds, per key, the whole newest change seen so far (bookkeeping
-columns included, so later batches can be ranked against it).  Merging a
-batch ranks the stored rows of the keys' buckets together with the batch's
-changes and keeps the first per key, exactly as the batch current-state query
-does over all changes: a change older by sequence than the stored row never
-replaces it, and the result does not depend on how changes were split.
-
-Storage is bucketed by a hash of the key.  A merge rewrites only the buckets
-its batch touches, as one new version folder partitioned by bucket, and then
-appends one row to an append-only commit log naming the version and its
-buckets.  Each bucket is read from the newest version that wrote it.  A stop
-during a merge leaves an uncommitted folder that no reader sees, so the table
-is as before or after the batch; a replayed batch is recognised by its key
-and skipped.
+columns included, so later batches can be ranked against it).  A batch is first
+reduced to its newest change per key and appended as a small delta; readers rank
+the last whole state together with the deltas after it, exactly as the batch
+current-state query does over all changes.  So a change older by sequence than the
+stored row never replaces it, and the result does not depend on how changes were split.
+
+Every ``compact_after`` deltas, a merge writes the whole state anew instead.  A merge
+ends with one row in an append-only commit log.  A stop before that leaves a folder that
+no reader sees, so the table is as before or after the batch; a replayed batch is
+recognised by its key and skipped.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -29,103 +26,71 @@ from pyspark.sql.utils import AnalysisException
 from tidemark.functions import OPERATION, delete_flag
 from tidemark.operators.merge import DELETE_FLAG, KEY, latest_change_per_key, strip_cdc_columns
 
-BUCKET = "_bucket"
-_COMMIT_SCHEMA = "version bigint, batch_key string, data_path string, buckets array<int>"
+_COMMIT_SCHEMA = "version bigint, batch_key string, data_path string, whole boolean"
 
 
 class CurrentStateTable:
     """Newest change per key, maintained by merging batches of changes.
 
-    ``buckets`` sets the rewrite granularity; size it so one bucket holds a
-    few hundred megabytes of state (e.g. state size / 256 MB).  It is fixed
-    for the life of the table.
+    One writer per table.  A greater ``compact_after`` makes merges cheaper and reads dearer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (KEY,), buckets: int = 8):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (KEY,), compact_after: int = 12):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = tuple(keys)
-        self.buckets = int(buckets)
-        self._version: int | None = None
-        self._paths: dict[int, str] | None = None
-        self._batch_keys: set[str] | None = None
+        self.compact_after = compact_after
+        self._version = -1
+        self._paths: list[str] | None = None
 
     @property
     def _commit_path(self) -> str:
         return f"{self.path}/_commits"
 
-    def _bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def _load(self) -> None:
-        """Read the commit log once: per bucket, the newest version that wrote it."""
-        if self._paths is not None:
-            return
+    def _log(self) -> DataFrame:
         try:
-            log = self.spark.read.parquet(self._commit_path)
+            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commit_path)
         except AnalysisException:
-            self._version, self._paths, self._batch_keys = -1, {}, set()
-            return
-        per_bucket = (
-            log.select("version", "data_path", F.explode("buckets").alias("bucket"))
-            .groupBy("bucket")
-            .agg(F.max_by("data_path", "version").alias("data_path"))
-        )
-        # At most one row per bucket, and one key per committed batch.
-        self._paths = {r["bucket"]: r["data_path"] for r in per_bucket.collect()}
-        self._version = log.agg(F.max("version")).first()[0]
-        self._batch_keys = {r["batch_key"] for r in log.select("batch_key").distinct().collect()}
+            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+
+    def _parts(self) -> list[str]:
+        """Folders of the last whole state and the deltas after it."""
+        if self._paths is None:
+            log = self._log()
+            start = log.where("whole").agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+            # At most ``compact_after`` + 1 rows.
+            rows = log.where(F.col("version") >= start).orderBy("version").collect()
+            self._paths = [r["data_path"] for r in rows]
+            self._version = rows[-1]["version"] if rows else -1
+        return self._paths
 
     def has_batch(self, batch_key: str) -> bool:
-        self._load()
-        return batch_key in self._batch_keys
-
-    def _read_buckets(self, wanted: set[int] | None = None) -> DataFrame | None:
-        self._load()
-        by_path: dict[str, list[int]] = {}
-        for bucket, path in self._paths.items():
-            if wanted is None or bucket in wanted:
-                by_path.setdefault(path, []).append(bucket)
-        parts = [
-            self.spark.read.parquet(path).where(F.col(BUCKET).isin(sorted(bs)))
-            for path, bs in sorted(by_path.items())
-        ]
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p, allowMissingColumns=True)
-        return out
+        return not self._log().where(F.col("batch_key") == batch_key).isEmpty()
+
+    def _newest(self, parts: list[DataFrame]) -> DataFrame:
+        together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        return latest_change_per_key(together, self.keys)
 
     def merge(self, changes: DataFrame, batch_key: str) -> bool:
         """Merge one batch of changes; False (no change) when already applied."""
         if self.has_batch(batch_key):
             return False
-        # The batch is read twice (its buckets, then the merge); keep it so a
-        # stream's micro-batch does not re-read its source files.
-        batch = changes.withColumn(BUCKET, self._bucket_of()).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            touched = {r[0] for r in batch.select(BUCKET).distinct().collect()}  # at most `buckets` values
-            stored = self._read_buckets(touched)
-            combined = batch if stored is None else stored.unionByName(batch, allowMissingColumns=True)
-            # One shuffle on the bucket; ranking per key inside it, one file per bucket written.
-            ranked = latest_change_per_key(combined.repartition(BUCKET), (BUCKET, *self.keys))
-            version = self._version + 1
-            data_path = f"{self.path}/v{version:012d}-{uuid.uuid4().hex}"
-            ranked.write.mode("errorifexists").partitionBy(BUCKET).parquet(data_path)
-        finally:
-            batch.unpersist()
-        row = self.spark.createDataFrame([(version, batch_key, data_path, sorted(touched))], _COMMIT_SCHEMA)
+        paths = self._parts()
+        whole = len(paths) > self.compact_after
+        stored = [self.spark.read.parquet(p) for p in paths] if whole else []
+        version = self._version + 1
+        data_path = f"{self.path}/v{version:012d}-{uuid.uuid4().hex}"
+        self._newest([*stored, changes]).write.mode("errorifexists").parquet(data_path)
+        row = self.spark.createDataFrame([(version, batch_key, data_path, whole)], _COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self._commit_path)
         self._version = version
-        self._paths.update({b: data_path for b in touched})
-        self._batch_keys.add(batch_key)
+        self._paths = [data_path] if whole else [*paths, data_path]
         return True
 
     def latest_changes(self) -> DataFrame | None:
         """The stored newest change per key, every column kept."""
-        rows = self._read_buckets()
-        return None if rows is None else rows.drop(BUCKET)
+        paths = self._parts()
+        return self._newest([self.spark.read.parquet(p) for p in paths]) if paths else None
 
     def state(self) -> DataFrame | None:
         """The current state: bookkeeping dropped, soft-delete flag added."""
