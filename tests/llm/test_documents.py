@@ -125,3 +125,15 @@ def test_quality(spark, rows, docs, no_docs):
 
 def test_a_cutoff_needs_enough_good_documents():
     assert at_most(0, 300, 0.01, 0.05) and not at_most(0, 298, 0.01, 0.05) and not at_most(0, 0, 0.01, 0.05)
+
+
+def test_a_few_hundred_good_documents_give_a_cutoff_for_all_rules(spark):
+    prose = [" ".join(f"w{i}x{j}" for j in range(30)) for i in range(250)]
+    # Made-up junk: every third character a symbol, or all in capitals.
+    junk = [" ".join(f"a#{j}" for j in range(30)), " ".join(f"ABC{j}" for j in range(30))]
+    docs = spark.createDataFrame([(i, t, "xa") for i, t in enumerate(prose + junk)], "doc_id long, text string, stratum string")
+    measured = measure_texts(docs)
+    cutoffs = certified_cutoffs(measured, spark.createDataFrame([(i, 1) for i in range(250)], "doc_id long, quality int"))
+    got = {r["doc_id"]: r["broken_rules"] for r in judge_quality(measured, cutoffs).where("NOT kept").collect()}
+    assert got == {250: ["symbols"], 251: ["capitals"]}
+    assert certified_cutoffs(measured, spark.createDataFrame([(i, 1) for i in range(100)], "doc_id long, quality int")) == {}

@@ -1,9 +1,9 @@
 """Quality rules whose cutoffs are certified to reject few good documents.
 
-Each rule drops a document whose measure exceeds a cutoff.  Labelled documents give, for every stratum
-and rule, the strictest cutoff for which an exact binomial test shows that at most a set share of good
-documents is rejected.  Cutoffs are tested from lenient to strict and the first failure ends the search,
-so the tests of one rule need no correction; the number of strata and rules is corrected for.
+Each rule drops a document whose measure exceeds a cutoff.  All rules of a stratum are tightened together,
+and labelled documents give the strictest cutoff for which an exact binomial test shows that at most a set
+share of good documents is rejected.  Cutoffs are tested from lenient to strict and the first failure ends
+the search, so the tests of one stratum need no correction; the number of strata is corrected for.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.text_arrays import WHITE_SPACE, joined, mix, runs_of_texts
@@ -26,12 +26,13 @@ _NEW_LINE = np.arange(256) == ord("\n")
 _UPPER = (np.arange(256) >= ord("A")) & (np.arange(256) <= ord("Z"))
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper")
 
-#: Shares that a document may be dropped for, each a numerator and a denominator among the measures.
+#: Shares that a document may be dropped for: a numerator and a denominator among the measures, and how much
+#: the share counts against one cutoff for all.  Prose has few symbols and capitals, so these count five times.
 RULES = {
-    "symbols": ("n_symbols", "word_chars"),
-    "repeated_lines": ("n_dup_lines", "n_lines"),
-    "repeated_words": ("n_repeat_words", "n_words"),
-    "capitals": ("n_upper", "word_chars"),
+    "symbols": ("n_symbols", "word_chars", 5),
+    "repeated_lines": ("n_dup_lines", "n_lines", 1),
+    "repeated_words": ("n_repeat_words", "n_words", 1),
+    "capitals": ("n_upper", "word_chars", 5),
 }
 #: Cutoffs are tried in steps of this share.
 STEPS = 100
@@ -94,50 +95,54 @@ def at_most(rejected: int, good: int, share: float, risk: float) -> bool:
     return float(np.exp(logs).sum()) <= risk
 
 
-def certified_cutoffs(measured: DataFrame, labels: DataFrame, share: float = 0.02, risk: float = 0.05) -> dict[tuple[str | None, str], int]:
-    """Per (stratum, rule) the cutoff in steps, where one can be certified.
+def certified_cutoffs(measured: DataFrame, labels: DataFrame, share: float = 0.02, risk: float = 0.05) -> dict[str | None, int]:
+    """Per stratum the cutoff in steps for all rules, where one can be certified.
 
-    All labelled documents count: Spark tallies them by steps, so the driver gets at most ``STEPS`` + 1
-    numbers for each stratum and rule.  All rules together reject at most ``share`` of a stratum's good
+    All labelled documents that the base rule keeps count: Spark tallies them by steps, so the driver gets
+    at most ``STEPS`` + 1 numbers for each stratum.  All rules together reject at most ``share`` of these good
     documents, with probability 1 - ``risk`` for all strata at once.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
     tally = (
-        measured.join(good, "doc_id", "left_semi")
-        .select("stratum", F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), _step(r).alias("step")) for r in RULES])).alias("x"))
-        .groupBy("stratum", "x.rule", "x.step")
+        measured.where(~_base_failed())
+        .join(good, "doc_id", "left_semi")
+        .groupBy("stratum", F.greatest(*map(_step, RULES)).alias("step"))
         .count()
         .collect()
     )
-    counts: dict[tuple[str | None, str], np.ndarray] = {}
-    for stratum, rule, step, n in tally:
-        counts.setdefault((stratum, rule), np.zeros(STEPS + 1, np.int64))[step] = n
+    counts: dict[str | None, np.ndarray] = {}
+    for stratum, step, n in tally:
+        counts.setdefault(stratum, np.zeros(STEPS + 1, np.int64))[step] = n
     cutoffs = {}
-    for key, by_step in counts.items():
+    for stratum, by_step in counts.items():
         above = by_step.sum() - np.cumsum(by_step)
         for cutoff in range(STEPS - 1, -1, -1):
-            if not at_most(int(above[cutoff]), int(by_step.sum()), share / len(RULES), risk / len(counts)):
+            if not at_most(int(above[cutoff]), int(by_step.sum()), share, risk / len(counts)):
                 break
-            cutoffs[key] = cutoff
+            cutoffs[stratum] = cutoff
     return cutoffs
 
 
-def _step(rule: str):
-    over, under = RULES[rule]
-    return F.least(F.lit(STEPS), F.coalesce(F.floor(F.try_divide(F.col(over) * STEPS, F.col(under))), F.lit(0))).cast("int")
+def _base_failed() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
-def judge_quality(measured: DataFrame, cutoffs: dict[tuple[str | None, str], int]) -> DataFrame:
+def _step(rule: str) -> Column:
+    over, under, weight = RULES[rule]
+    return F.least(F.lit(STEPS), F.coalesce(F.floor(F.try_divide(F.col(over) * (STEPS * weight), F.col(under))), F.lit(0))).cast("int")
+
+
+def judge_quality(measured: DataFrame, cutoffs: dict[str | None, int]) -> DataFrame:
     """Add ``base_failed``, ``broken_rules`` and ``kept`` to measured documents.
 
     The base rule drops documents under 20 words or with over 30 % of their words in repeated windows.
-    A stratum without certified cutoffs, the null one included, is held to the base rule alone.
+    A stratum without a certified cutoff, the null one included, is held to the base rule alone.
     """
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     broken = [
         F.when(F.col("stratum").eqNullSafe(F.lit(stratum)) & (_step(rule) > cutoff), F.lit(rule))
-        for (stratum, rule), cutoff in sorted(cutoffs.items(), key=str)
+        for stratum, cutoff in sorted(cutoffs.items(), key=str)
+        for rule in sorted(RULES)
     ]
     rules = F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
-    judged = measured.withColumn("base_failed", base_failed).withColumn("broken_rules", rules)
+    judged = measured.withColumn("base_failed", _base_failed()).withColumn("broken_rules", rules)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
