@@ -46,6 +46,21 @@ def test_toxicity_does_not_depend_on_who_is_mentioned(spark, no_docs):
     assert score_toxicity(no_docs, train_toxicity(no_docs, labels)).count() == 0
 
 
+def test_a_group_that_rare_insults_aim_at_does_not_become_toxic(spark):
+    # Made-up sentences: half of the insults occur once, so only the group's name could tell those texts apart.
+    rng, rows = random.Random(6), []
+    for i, text in enumerate(texts_of(["la", "mi", "so", "re"], 800, 7)):
+        toxic = i % 4 == 0
+        group = rng.choice(["muslims"] * 4 + ["people"]) if toxic else rng.choice(["people", "women", "men", "", "", "", "", "muslims"])
+        insult = rng.choice(["scum", f"zq{i}"]) if toxic else ""
+        rows.append((i, f"{text} {group} {insult}", int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    neutral = spark.createDataFrame([(0, "muslims la mi so"), (1, "people la mi so")], "doc_id long, text string")
+    a, b = [r["score"] for r in score_toxicity(neutral, model).orderBy("doc_id").collect()]
+    assert abs(a - b) < 0.05
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("net/", "block"), ("a.net/en/", "allow"), ("b.org/x", "block"), (None, "block")], "rule string, verdict string")
     urls = {

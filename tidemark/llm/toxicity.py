@@ -2,7 +2,8 @@
 
 A logistic regression over the words of a text and their beginnings.  During training each mention of a group of people is
 swapped for other groups and for neutral words, and changes of the score are penalised: a text must not
-count as toxic for whom it mentions.
+count as toxic for whom it mentions.  The words for people have no beginnings of their own, which would
+escape the penalty.
 """
 
 from __future__ import annotations
@@ -36,35 +37,40 @@ def word_hashes(words: list[str]) -> np.ndarray:
     return np.concatenate([t.word_hashes(NOT_ALPHANUMERIC)[0] for _, t in runs_of_texts(pa.array(words), lower=True)])
 
 
-def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words and of the beginnings of longer ones, each with the index of its text."""
+def features(texts: Texts, people: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and of the beginnings of longer ones not in ``people``, each with the index of its text."""
     start, end, counts = texts.pieces(NOT_ALPHANUMERIC)
     owner = np.repeat(np.arange(len(texts)), counts)
     hashes, owners = [texts.hashes.of(start, end)], [owner]
+    other = ~np.isin(hashes[0], people)
     for n in STEMS:
-        longer = end - start > n
+        longer = other & (end - start > n)
         # Inverted, so that a beginning differs from the same letters as a whole word.
         hashes.append(~texts.hashes.of(start[longer], start[longer] + n))
         owners.append(owner[longer])
     return np.concatenate(hashes), np.concatenate(owners)
 
 
-def feature_sets(texts: Texts) -> list[np.ndarray]:
-    hashes, owner = features(texts)
+def feature_sets(texts: Texts, people: np.ndarray) -> list[np.ndarray]:
+    hashes, owner = features(texts, people)
     order = np.argsort(owner, kind="stable")
     return [np.unique(f) for f in np.split(hashes[order], np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1])]
 
 
 @dataclass
 class ToxicityModel:
-    """Sorted hashes of words and beginnings with their weights; the logistic function of a text's sum is its score."""
+    """Sorted hashes of words and beginnings with their weights; the logistic function of a text's sum is its score.
+
+    ``people`` has the hashes of the words whose beginnings don't count.
+    """
 
     words: np.ndarray
     weights: np.ndarray
     intercept: float
+    people: np.ndarray
 
     def scores(self, texts: Texts) -> np.ndarray:
-        hashes, owner = features(texts)
+        hashes, owner = features(texts, self.people)
         sums = np.full(len(texts), self.intercept)
         if len(self.words):
             at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
@@ -90,7 +96,7 @@ def fit_toxicity(
     # Only words that toxic and other texts use at clearly different rates can tell them apart.
     n, n_toxic = len(toxic), int(toxic.sum())
     if not 0 < n_toxic < n:
-        return ToxicityModel(words[:0], np.zeros(0), -30.0 if n_toxic == 0 else 30.0)
+        return ToxicityModel(words[:0], np.zeros(0), -30.0 if n_toxic == 0 else 30.0, people)
     seen, seen_toxic = np.bincount(columns), np.bincount(columns, toxic[rows])
     expected = seen * n_toxic / n
     deviation = (seen_toxic - expected) / np.sqrt(np.maximum(expected * (1 - n_toxic / n) * (1 - seen / (n + 1)), 1e-9))
@@ -121,7 +127,7 @@ def fit_toxicity(
             gradient[group] += 2 * fairness * mentions * (ahead[group] - mean)
         moved, moved0 = ahead - gradient / curve, ahead0 - error.sum() / curve0
         step, step0, weights, intercept = moved - weights, moved0 - intercept, moved, moved0
-    return ToxicityModel(words, weights, float(intercept))
+    return ToxicityModel(words, weights, float(intercept), people)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = 6000, people: tuple[str, ...] = PEOPLE) -> ToxicityModel:
@@ -131,10 +137,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = 60
     labels.  Null labels and labels without a document don't count; without both values every score is 0
     or 1, like the labels there are.
     """
+    named = word_hashes(list(people))
     labels = labels.where("toxic IN (0, 1)").select("doc_id", "toxic")
     shares = {toxic: min(1.0, texts_per_class / n) for toxic, n in labels.groupBy("toxic").count().collect()}
     if not shares:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -30.0)
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -30.0, named)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
     # At most about 2 * texts_per_class rows are left, so they fit into every task.
@@ -142,7 +149,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = 60
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            sets = [s for _, t in runs_of_texts(rows["text"], lower=True) for s in feature_sets(t)]
+            sets = [s for _, t in runs_of_texts(rows["text"], lower=True) for s in feature_sets(t, named)]
             yield pa.RecordBatch.from_arrays([rows["toxic"].cast(pa.int32()), lists_of(sets)], ["toxic", "words"])
 
     sample = docs.select("doc_id", "text").join(drawn, "doc_id").select(F.col("toxic").cast("int").alias("toxic"), "text")
@@ -151,7 +158,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = 60
     column = table["words"].combine_chunks()
     sets = np.split(column.flatten().to_numpy().view(np.uint64), np.cumsum(column.value_lengths().to_numpy())[:-1]) if len(table) else []
     importance = np.array([1 / shares[int(t)] for t in toxic])
-    return fit_toxicity(sets, toxic, importance, word_hashes(list(people)))
+    return fit_toxicity(sets, toxic, importance, named)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
