@@ -28,6 +28,15 @@ def test_languages(spark, no_docs):
     assert {r["lang_pred"] for r in identify_languages(no_docs.sparkSession.createDataFrame(unseen, "doc_id string, text string"), nothing).collect()} == {"und"}
 
 
+def test_a_text_with_many_copies_does_not_narrow_its_language(spark):
+    syllables = ["ka", "to", "ri", "mu", "len", "sa", "po", "ti", "ne", "du", "gor", "vi"]
+    train = texts_of(syllables, 40, 1)
+    rows = [(t, "xa") for t in train + train[:1] * 2000]
+    models = train_language_models(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=3000)
+    unseen = spark.createDataFrame([(i, t) for i, t in enumerate(texts_of(syllables, 40, 2))], "doc_id int, text string")
+    assert identify_languages(unseen, models).where("accepted").count() == 40
+
+
 def test_toxicity_does_not_depend_on_who_is_mentioned(spark, no_docs):
     # Made-up sentences: the insults are mostly aimed at one group, which must not make its name toxic.
     rng, rows = random.Random(4), []

@@ -178,11 +178,12 @@ class LanguageModels:
 def train_language_models(labelled: DataFrame, texts_per_language: int = 600) -> LanguageModels:
     """Fit models to ``text`` and ``lang`` of ``labelled``; rows with a null or an empty text don't count.
 
-    About ``texts_per_language`` whole texts of each language are drawn by their hash (all, where there
-    are fewer); Spark trains one language per task.  The bound keeps every model small.
+    About ``texts_per_language`` different whole texts of each language are drawn by their hash (all, where
+    there are fewer); Spark trains one language per task.  The bound keeps every model small.  Copies of a
+    text count once: a common one would make its own few nats the usual ones, and other texts be rejected.
     """
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL AND text != ''").select("lang", "text")
-    sizes = rows.groupBy("lang").count().collect()
+    sizes = rows.select("lang", F.xxhash64("text").alias("text")).distinct().groupBy("lang").count().collect()
     if not sizes:
         return LanguageModels({}, {})
     shares = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, texts_per_language / n)])
@@ -210,7 +211,7 @@ def train_language_models(labelled: DataFrame, texts_per_language: int = 600) ->
         model.usual, model.spread, model.letter_spread = usual, spread, letter
         return pd.DataFrame({"lang": group["lang"].iloc[:1], "model": [pickle.dumps(model)], "runs": [runs.tobytes()]})
 
-    drawn = rows.where(draw < shares[F.col("lang")])
+    drawn = rows.where(draw < shares[F.col("lang")]).distinct()
     fitted = drawn.groupBy("lang").applyInPandas(fit, "lang string, model binary, runs binary").collect()
     return LanguageModels({r["lang"]: pickle.loads(r["model"]) for r in fitted}, {r["lang"]: np.frombuffer(r["runs"], np.uint32).reshape(-1, ORDER) for r in fitted})
 
