@@ -96,3 +96,18 @@ def test_main_text(spark):
     got = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).orderBy("page_id").collect()
     text = "Title & more\nOne bold line goes on for a while\nSecond paragraph of the text"
     assert [r["text"] for r in got] == [text, text, text, "Short", "", ""]
+
+
+def test_layout_classes_do_not_hide_the_article(spark):
+    text = "<p>A long first paragraph of the article, with all it has to say</p>"
+    beside = "<div class='sidebar'><p>Beside</p></div><div id='comments'><article class='comment-body'><p>" + "I disagree. " * 20 + "</p></article></div>"
+    pages = [
+        f"<div class='content sidebar-right'>{text}{beside}</div>",
+        f"<main class='has-sidebar'><article class='post no-comments'>{text}</article>{beside}</main>",
+        f"<div class='page with-banner'><article>{text}</article>{beside}</div><div class='ad'><p>{'Buy now. ' * 20}</p></div>",
+        f"<div class='comments-closed'><div class='post'>{text}</div></div>{beside}",
+        f"<main>{beside}<div class='text search-result'>{text}</div></main>",
+    ]
+    rows = [(i, f"http://h{i}.org/", p) for i, p in enumerate(pages)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).orderBy("page_id").collect()
+    assert [r["text"] for r in got] == [text[3:-4]] * len(pages)

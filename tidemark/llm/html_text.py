@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -38,22 +38,28 @@ CLUTTER_WORDS = frozenset(
     "sidebar aside related recommended share sharing social notice notices cookie cookies consent popup modal newsletter subscribe signup login "
     "comment comments reply replies disqus pagination pager toolbar widget search form complementary contentinfo hidden".split()
 )
-#: These may hold the article despite a clutter word in their class.
-_ROOTS = frozenset(("html", "body"))
+#: Their class says nothing about clutter.
+_ROOTS = frozenset(("html", "body", "main"))
+#: Class words that begin with one of these name texts beside the article, which may be longer than it and
+#: have articles of their own; unless the word only says whether the page has them.
+_OTHER_TEXTS = frozenset("comment comments reply replies disqus related recommended".split())
+_STATES = frozenset("open closed enabled disabled on off".split())
 
 
 @dataclass
 class Container:
     path: str
     parent: int
-    blocks: list[int] = field(default_factory=list)
+    tag: str = ""
+    #: 1 if a class word suggests clutter, 2 if it names other texts.
+    doubt: int = 0
 
 
 def read_page(html: str) -> tuple[list[Container], list[tuple[int, str, int]]]:
     """The containers of a page and its text blocks outside clutter: (container, text, characters within links)."""
     containers = [Container("", -1)]
     blocks: list[tuple[int, str, int]] = []
-    # Open elements: tag, container inside it, whether it is clutter.
+    # Open elements: tag, container inside it, whether it is clutter by its tag.
     stack: list[tuple[str, int, bool]] = [("", 0, False)]
     pieces: list[str] = []
     linked, in_link, position = 0, 0, 0
@@ -62,7 +68,6 @@ def read_page(html: str) -> tuple[list[Container], list[tuple[int, str, int]]]:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            containers[stack[-1][1]].blocks.append(len(blocks))
             blocks.append((stack[-1][1], text, linked))
         pieces.clear()
         linked = 0
@@ -87,7 +92,7 @@ def read_page(html: str) -> tuple[list[Container], list[tuple[int, str, int]]]:
             continue
         if tag not in BLOCKS and tag not in CLUTTER_TAGS:
             attributes = token["attributes"]
-            if token["close"] or tag in VOID or not attributes or not _is_clutter(tag, attributes):
+            if token["close"] or tag in VOID or not attributes or not _doubt(tag, attributes):
                 if token["close"] and any(t == tag for t, _, _ in stack[-8:]):
                     while stack.pop()[0] != tag:
                         pass
@@ -104,14 +109,15 @@ def read_page(html: str) -> tuple[list[Container], list[tuple[int, str, int]]]:
                 if stack[-1][0] in same:
                     stack.pop()
             _, inside, clutter = stack[-1]
-            clutter = clutter or _is_clutter(tag, token["attributes"])
-            if tag in CONTAINERS and not clutter:
-                containers.append(Container(f"{containers[inside].path}/{_step(tag, token['attributes'])}", inside))
+            clutter = clutter or tag in CLUTTER_TAGS
+            doubt = 0 if clutter else _doubt(tag, token["attributes"])
+            if (tag in CONTAINERS or doubt) and not clutter:
+                containers.append(Container(f"{containers[inside].path}/{_step(tag, token['attributes'])}", inside, tag, doubt))
                 inside = len(containers) - 1
             stack.append((tag, inside, clutter))
     add(html[position:])
     end_block()
-    return containers, blocks
+    return without_clutter(containers, blocks) if any(c.doubt for c in containers) else (containers, blocks)
 
 
 def _words(attributes: str, names: tuple[str, ...]) -> list[str]:
@@ -120,12 +126,44 @@ def _words(attributes: str, names: tuple[str, ...]) -> list[str]:
     return [w for name, *values in _CLASS.findall(attributes) if name.lower() in names for w in "".join(values).lower().split()]
 
 
-def _is_clutter(tag: str, attributes: str) -> bool:
+def _doubt(tag: str, attributes: str) -> int:
     if tag in _ROOTS:
-        return False
-    if tag in CLUTTER_TAGS:
-        return True
-    return any(part in CLUTTER_WORDS for w in _words(attributes, ("class", "id", "role")) for part in re.split(r"[-_\d]+", w))
+        return 0
+    words = [re.split(r"[-_\d]+", w) for w in _words(attributes, ("class", "id", "role"))]
+    if any(parts[0] in _OTHER_TEXTS and _STATES.isdisjoint(parts) for parts in words):
+        return 2
+    return int(tag != "article" and any(part in CLUTTER_WORDS for parts in words for part in parts))
+
+
+def _line(containers: list[Container], i: int) -> list[int]:
+    """The container and all around it, from the inside out."""
+    line = [i]
+    while containers[line[-1]].parent >= 0:
+        line.append(containers[line[-1]].parent)
+    return line
+
+
+def without_clutter(containers: list[Container], blocks: list[tuple[int, str, int]]) -> tuple[list[Container], list[tuple[int, str, int]]]:
+    """Leave out doubtful containers, but none around the page's ``main``, its longest article or, without one, most of its text.
+
+    Layouts name what stands beside the article in the class of what holds both, such as ``content sidebar-right``.
+    """
+    kept = {j for i, c in enumerate(containers) if c.tag == "main" for j in _line(containers, i)}
+    other = [False] * len(containers)
+    for i, c in enumerate(containers[1:], 1):
+        other[i] = other[c.parent] or (c.doubt == 2 and i not in kept)
+    weight = running_text(containers, [b for b in blocks if not other[b[0]]])
+    longest = max((i for i, c in enumerate(containers) if c.tag == "article" and weight[i]), key=weight.__getitem__, default=None)
+    if longest is None:
+        kept.update(_line(containers, innermost(weight)))
+    else:  # and those like it, as on a page with many articles
+        kept.update(j for i, c in enumerate(containers) if c.path == containers[longest].path and not other[i] for j in _line(containers, i))
+    place, left = {-1: -1}, []
+    for i, c in enumerate(containers):
+        if c.parent in place and not other[i] and (not c.doubt or i in kept):
+            place[i] = len(left)
+            left.append(Container(c.path, place[c.parent], c.tag))
+    return left, [(place[at], text, linked) for at, text, linked in blocks if at in place]
 
 
 def _step(tag: str, attributes: str) -> str:
@@ -133,14 +171,24 @@ def _step(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(re.sub(r"\d+", "0", w) for w in _words(attributes, ("class",)))])
 
 
-def main_container(containers: list[Container], blocks: list[tuple[int, str, int]]) -> int:
-    """The innermost container with over three quarters of the text that is not in links."""
+def running_text(containers: list[Container], blocks: list[tuple[int, str, int]]) -> list[int]:
+    """How much text each container has that is not in links."""
     weight = [0] * len(containers)
     for inside, text, linked in blocks:
         weight[inside] += max(0, len(text) - 2 * linked)
     for i in range(len(containers) - 1, 0, -1):
         weight[containers[i].parent] += weight[i]
-    return max((i for i in range(len(containers)) if 4 * weight[i] > 3 * weight[0]), default=0)
+    return weight
+
+
+def innermost(weight: list[int]) -> int:
+    """The innermost container with over three quarters of the running text."""
+    return max((i for i in range(len(weight)) if 4 * weight[i] > 3 * weight[0]), default=0)
+
+
+def main_container(containers: list[Container], blocks: list[tuple[int, str, int]]) -> int:
+    """The innermost container with over three quarters of the text that is not in links."""
+    return innermost(running_text(containers, blocks))
 
 
 def text_of(containers: list[Container], blocks: list[tuple[int, str, int]], path: str | None) -> str:
