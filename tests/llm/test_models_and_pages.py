@@ -111,3 +111,16 @@ def test_layout_classes_do_not_hide_the_article(spark):
     rows = [(i, f"http://h{i}.org/", p) for i, p in enumerate(pages)]
     got = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).orderBy("page_id").collect()
     assert [r["text"] for r in got] == [text[3:-4]] * len(pages)
+
+
+def test_title_and_lead_belong_to_the_article(spark):
+    body = "<div class='body'><p>" + "The text goes on. " * 20 + "</p></div>"
+    links = "<div class='more'><a href='/1'>Another article</a> <a href='/2'>And one more</a></div>"
+    pages = [
+        f"<article><h1>Title</h1><p>Lead</p>{body}</article>{links}",
+        f"<main><h1>Title</h1><article><p>Lead</p>{body}</article></main>{links}",
+        f"<div><div><h1>Title</h1></div><p>Lead</p>{body}</div>{links}",
+    ]
+    rows = [(i, f"http://h{i}.org/", p) for i, p in enumerate(pages)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).orderBy("page_id").collect()
+    assert [r["text"] for r in got] == ["Title\nLead\n" + ("The text goes on. " * 20).strip()] * 3

@@ -187,8 +187,25 @@ def innermost(weight: list[int]) -> int:
 
 
 def main_container(containers: list[Container], blocks: list[tuple[int, str, int]]) -> int:
-    """The innermost container with over three quarters of the text that is not in links."""
-    return innermost(running_text(containers, blocks))
+    """The container of the whole article, with its title and lead.
+
+    From the innermost one with most of the running text, up to the article or ``main`` around it, and on as
+    long as only running text is added; lists of links end the way.
+    """
+    line = _line(containers, innermost(running_text(containers, blocks)))
+    level = {at: n for n, at in enumerate(line)}
+    added: list[list[bool]] = [[] for _ in line]
+    for at, text, linked in blocks:
+        while at not in level:
+            at = containers[at].parent
+        added[level[at]].append(2 * linked <= len(text))
+    best = next((n for n, i in enumerate(line) if containers[i].tag in ("article", "main")), 0)
+    for n in range(best + 1, len(line)):
+        if not all(added[n]):
+            break
+        if added[n]:
+            best = n
+    return line[best]
 
 
 def text_of(containers: list[Container], blocks: list[tuple[int, str, int]], path: str | None) -> str:
