@@ -49,11 +49,11 @@ def drop_leaked_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def balance_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take each document as often as the mix of sources needs it: never, once or up to three times.
 
-    A document that the mix cuts stays whole if it takes at least half.  Texts without words and rows
-    without ``doc_id`` have no place in the mix.
+    A document that the mix cuts stays whole if it takes at least half.  Texts without words have no place in
+    the mix.  Each row counts by itself, whether its ``doc_id`` is null or that of another text.
     """
-    taken = mix_sources(docs).select("doc_id", F.round(F.try_divide("taken", "size")).cast("int").alias("times")).where("times > 0")
-    chosen = docs.select("doc_id", F.struct("*").alias("document")).join(taken, "doc_id")
+    mixed = mix_sources(docs.select("doc_id", "source", "text", F.struct("*").alias("document")), keep=["document"])
+    chosen = mixed.select("document", F.round(F.try_divide("taken", "size")).cast("int").alias("times")).where("times > 0")
     return chosen.select("document", F.explode(F.sequence(F.lit(1), "times")).alias("copy")).select("document.*")
 
 

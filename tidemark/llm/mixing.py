@@ -56,7 +56,7 @@ def apportion(votes: Sequence[float], seats: int) -> list[int]:
 
 
 def mix_sources(
-    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), repeats: int = 3, seed: int = 0
+    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), repeats: int = 3, seed: int = 0, keep: Sequence[str] = ()
 ) -> DataFrame:
     """How many words of every document the mix takes.
 
@@ -64,10 +64,12 @@ def mix_sources(
     (words of the text; null: 0), ``source_size``, ``target`` (of its source) and ``taken``, which is at
     most ``repeats`` times the size: whole passes over the source's documents, then documents in seeded
     order until the quota is full, of which the last may be cut.  Same rows and seed, same result.
-    Texts without words take no part, repeated rows count as so many documents, other columns are ignored.
+    Texts without words take no part, repeated rows count as so many documents.  Columns ``keep`` stay beside
+    each row's result and may not be named like the results; others are ignored.
     """
-    rows = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    rows = reliable_checkpoint(rows)
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+    measured = docs.select("doc_id", "source", size, F.xxhash64("text").alias("text_hash"), *keep)
+    rows = reliable_checkpoint(measured.drop(*keep))
     # One row for each source: it grows with the kinds of data, not with the documents.
     sources = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
     sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
@@ -79,11 +81,12 @@ def mix_sources(
         "source string, source_no int, source_size long, target double, blocks long",
     )
     shards = sum(r["n"] for r in sources) // DOCUMENTS_PER_SHARD + 1
-    dealt = (
-        rows.withColumnRenamed("source", "name")
-        .join(plan, F.col("name").eqNullSafe(F.col("source")))
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(shards)))
-    )
+
+    def deal(rows: DataFrame) -> DataFrame:
+        named = rows.withColumnRenamed("source", "name").join(F.broadcast(plan), F.col("name").eqNullSafe(F.col("source")))
+        return named.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(shards)))
+
+    dealt = deal(rows)
 
     def quotas(shard_sizes: pd.DataFrame) -> pd.DataFrame:
         shard_sizes = shard_sizes.sort_values("shard")
@@ -97,12 +100,14 @@ def mix_sources(
         .groupBy("source_no")
         .applyInPandas(quotas, "source_no int, shard long, shard_size long, quota long")
     )
-    order = Window.partitionBy("source_no", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
+    order = Window.partitionBy("source_no", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size", "text_hash")
     before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     quota = F.least("quota", F.col("shard_size") * repeats)
     passes = F.coalesce(F.floor(F.try_divide(quota, F.col("shard_size"))), F.lit(0))
     rest = quota - passes * F.col("shard_size")
-    return dealt.join(per_shard, ["source_no", "shard"]).select(
+    # Kept columns can be large: they are read again and sent once, not stored with the sizes.
+    return (deal(measured) if keep else dealt).join(F.broadcast(per_shard), ["source_no", "shard"]).select(
+        *keep,
         "doc_id",
         "size",
         "source_size",
