@@ -116,6 +116,16 @@ def test_shards(rows, docs, no_docs):
     assert shard_documents(no_docs, 4).count() == 0
 
 
+def test_copies_stay_together_beside_a_very_common_text(spark):
+    texts = ["common"] * 3000 + [f"text {i % 100}" for i in range(1000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shards = {}
+    for r in shard_documents(docs, 8).where("text != 'common'").collect():
+        shards.setdefault(r["text"], set()).add(r["shard"])
+    # Each of the seven boundaries can part the copies of one text.
+    assert len(shards) == 100 and sum(len(s) - 1 for s in shards.values()) <= 7
+
+
 def test_quality(spark, rows, docs, no_docs):
     measured = measure_texts(docs.withColumn("stratum", F.col("lang")))
     for r in judge_quality(measured, {}).collect():

@@ -2,12 +2,14 @@
 
 Rows are put in one total order and the order is cut into shards of equal size.  Nothing is sorted in
 one place: a size-weighted sample gives quantile splitters, the splitters deal the rows into many small
-ranges, a range that turns out overfull (one very common text) is subdivided by a second key, and the
-ranges' exact totals give every row its byte offset and its position in the whole order.
+ranges, a key that overfills a range (one very common text) gets a range of its own, which is subdivided by
+a second key, and the ranges' exact totals give every row its byte offset and its position in the whole order.
 """
 
 from __future__ import annotations
 
+from math import inf, nextafter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,14 +65,18 @@ def assign_shards(
     )
     dealt = own.withColumn("range", _below(F.col("key"), sorted(set(splitters or []))))
 
-    # Overfull ranges are subdivided by the second key, which is spread evenly.
+    # The hot keys of overfull ranges get ranges of their own, subdivided by the second key, which is spread evenly.
     fair = total // ranges + 1
-    overfull = {
-        r["range"]: int(-(-r["bytes"] // fair))
-        for r in dealt.groupBy("range").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") > 2 * fair).collect()
-    }
+    overfull = [r["range"] for r in dealt.groupBy("range").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") > 2 * fair).collect()]
+    hot = {}
     if overfull:
-        parts = F.create_map(*[F.lit(x) for pair in overfull.items() for x in pair])
+        by_key = dealt.where(F.col("range").isin(overfull)).groupBy("key").agg(F.sum("bytes").alias("bytes"))
+        # Each has more than a fair range's bytes, so there are fewer of them than ranges.
+        hot = {r["key"]: int(-(-r["bytes"] // fair)) for r in by_key.where(F.col("bytes") > fair).collect()}
+    if hot:
+        splitters = sorted({*(splitters or []), *hot, *(nextafter(k, inf) for k in hot)})
+        dealt = own.withColumn("range", _below(F.col("key"), splitters))
+        parts = F.create_map(*[F.lit(x) for k, n in hot.items() for x in (splitters.index(k) + 1, n)])
         spread = F.pmod("tie", F.lit(1 << 30)) / F.lit(float(1 << 30))
         part = F.floor(spread * F.coalesce(parts[F.col("range")], F.lit(1))).cast("int")
     else:
