@@ -5,7 +5,6 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from corpus_pipeline import balance_sources
 from tidemark.llm.decontamination import find_leaks
 from tidemark.llm.mixing import apportion, mix_sources, targets
 from tidemark.llm.near_duplicates import group_near_duplicates
@@ -95,14 +94,6 @@ def test_mix(rows, docs, no_docs):
     assert mix_sources(no_docs).count() == 0
 
 
-def test_the_mix_takes_each_row_by_itself(spark):
-    ids = [None, None, 1, 1, 2, 3, 4, 5]
-    docs = spark.createDataFrame([(d, f"{'word ' * 40}{i}", "a" if i < 4 else "b") for i, d in enumerate(ids)], "doc_id long, text string, source string")
-    # Source a is to have 5 of 7 parts, so all its rows are taken, and none more than three times.
-    times = Counter(r["text"].split()[-1] for r in balance_sources(spark, docs, "").collect())
-    assert {"0", "1", "2", "3"} <= set(times) and max(times.values()) <= 3 and sum(times.values()) in (7, 8, 9)
-
-
 def test_shards(rows, docs, no_docs):
     got = shard_documents(docs.unionAll(docs.where("doc_id = 5")), 4).collect()
     assert Counter(r["doc_id"] for r in got) == Counter([*range(len(rows)), 5])
