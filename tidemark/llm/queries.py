@@ -11,6 +11,7 @@ from tidemark.llm.language_id import identify_languages, train_language_models
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_duplicates import group_near_duplicates
 from tidemark.llm.quality_rules import certified_cutoffs, judge_quality, measure_texts
+from tidemark.llm.repeated_passages import remove_repeated_passages
 from tidemark.llm.repeated_spans import remove_repeated_spans
 from tidemark.llm.sharding import shard_documents
 from tidemark.llm.toxicity import score_toxicity, train_toxicity
@@ -107,3 +108,10 @@ def repeated_spans(spark: SparkSession, root: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of 20 words that occur earlier."""
+    cut = remove_repeated_passages(read_table(spark, root, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))

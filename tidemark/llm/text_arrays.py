@@ -54,11 +54,12 @@ _powers, _inverse_powers = _Powers(_BASE), _Powers(_BASE_INVERSE)
 
 
 class StringHashes:
-    """Hashes of any substring of a byte array in constant time: equal bytes, equal hash."""
+    """Hashes of any substring of an array of bytes, or of 64-bit word hashes, in constant time: equal parts, equal hash."""
 
     def __init__(self, data: np.ndarray):
+        codes = _BYTE_CODES[data] if data.dtype == np.uint8 else data
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * _powers.upto(len(data)), out=self._sums[1:])
+        np.cumsum(codes * _powers.upto(len(data)), out=self._sums[1:])
         self._inverse = _inverse_powers.upto(len(data) + 1)
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
