@@ -14,6 +14,7 @@ from tidemark.llm.quality_rules import certified_cutoffs, judge_quality, measure
 from tidemark.llm.repeated_passages import remove_repeated_passages
 from tidemark.llm.repeated_spans import remove_repeated_spans
 from tidemark.llm.sharding import shard_documents
+from tidemark.llm.source_divergence import source_divergence
 from tidemark.llm.toxicity import score_toxicity, train_toxicity
 from tidemark.llm.url_filter import judge_urls
 from tidemark.operators.history import reliable_checkpoint
@@ -115,3 +116,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     cut = remove_repeated_passages(read_table(spark, root, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far the words of each source are from those of its language and of its other sources."""
+    return source_divergence(read_table(spark, root, "documents"))

@@ -156,3 +156,11 @@ def lists_of(arrays: list[np.ndarray], kind: pa.DataType = pa.int64()) -> pa.Arr
     np.cumsum([len(a) for a in arrays], out=offsets[1:])
     values = np.concatenate(arrays) if arrays else np.zeros(0, np.int64)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64), kind))
+
+
+def strings_at(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The parts of a byte array from each ``start`` to its ``end``, which must be valid UTF-8, as an Arrow column."""
+    size = end - start
+    offsets = np.append(0, np.cumsum(size))
+    place = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], size)
+    return pa.LargeStringArray.from_buffers(len(size), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[place])).cast(pa.string())
