@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.conversation_trie import conversation_trie, digest_members
 from tidemark.llm.decontamination import find_leaks
 from tidemark.llm.html_text import extract_main_text
 from tidemark.llm.language_id import identify_languages, train_language_models
@@ -121,3 +122,12 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def source_audit(spark: SparkSession, root: str) -> DataFrame:
     """How far the words of each source are from those of its language and of its other sources."""
     return source_divergence(read_table(spark, root, "documents"))
+
+
+def conversation_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of conversations with what sharing it saves, and a digest of those that end there."""
+    nodes, ends = conversation_trie(turns, conversations)
+    return nodes.join(digest_members(ends), "first_end", "left").select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_words").alias("saved_tokens"), F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
