@@ -31,7 +31,7 @@ from tidemark.plans.raw_layer import RawLayer
 from tidemark.plans.runlog import append_run_log
 from tidemark.sources import listing as listing_src
 from tidemark.sources import manifest as manifest_src
-from tidemark.sources.raw_tables import SchemaConflict, create_raw_table
+from tidemark.sources.raw_tables import SchemaConflict
 from tidemark.streaming.loader import LoadResult, load_raw_table
 
 # Error codes written to the run history.  Only RETRYABLE_ERROR is retried by
@@ -91,6 +91,7 @@ def onboard_new_tables(
     layer: RawLayer,
     prefix: str = discovery.ALL,
     raw_schema: str = "FEED_PA_RAW",
+    as_of: datetime | str | None = None,
 ) -> DataFrame:
     """Create empty every newest-manifest table that has no raw table yet.
 
@@ -106,7 +107,7 @@ def onboard_new_tables(
     names = [n for n in names if not layer.exists(n)]
     schemas = {n: landed_schema(spark, listing, landing_root, n) for n in names}
     for name in names:
-        create_raw_table(spark, layer.path(name), schemas[name])
+        layer.create(name, schemas[name], as_of)
     return spark.createDataFrame([(n,) for n in names], "table_name string")
 
 
@@ -118,10 +119,16 @@ def _error_code(exc: BaseException) -> str:
     return RETRYABLE_ERROR
 
 
+def landing_folders(layer: RawLayer, landing_root: str) -> dict[str, str]:
+    """Where the files of every table of the layer land: the folders of its name, in upper or lower case."""
+    either = lambda c: f"[{c.lower()}{c.upper()}]" if c.isalpha() else c
+    return {t: f"{landing_root.rstrip('/')}/{''.join(map(either, t))}" for t in layer.tables()}
+
+
 def load_all_raw_tables(
     spark: SparkSession,
     layer: RawLayer,
-    landings: Mapping[str, str],
+    landings: Mapping[str, str] | str,
     run_log_path: str,
     history_path: str,
     env: str = "PROD",
@@ -133,13 +140,16 @@ def load_all_raw_tables(
 ) -> DataFrame:
     """Load every raw table (or only the listed tasks) once, past failures.
 
-    ``landings`` maps each raw table name to its landing folder.  The run
+    ``landings`` is the landing area, in which every table the layer holds has a folder of
+    its name, or maps table names to their landing folders.  The run
     first appends ``{"SP_NAME": "LOAD_ALL_RAW", "ENV": env}`` to the run log.
     Each attempt appends one row to the run history at ``history_path``
     (the task-history columns plus ``rows_loaded``).  Returns one row per
     attempted table: ``name, state, error_code, rows_loaded``.
     """
     append_run_log(spark, run_log_path, LOAD_ALL_STEP, env, as_of)
+    if isinstance(landings, str):
+        landings = landing_folders(layer, landings)
     wanted = {t.upper() for t in tasks} if tasks is not None else None
     tables = [t for t in sorted(landings, key=str.lower) if wanted is None or task_name(t) in wanted]
 
@@ -148,12 +158,10 @@ def load_all_raw_tables(
         state, code, message, result = "SUCCEEDED", None, None, LoadResult()
         started = _now()
         try:
-            load_raw_table(spark, landings[table], layer.path(table), layer.checkpoint(table), table, result=result)
+            load_raw_table(spark, landings[table], layer.path(table), table=table, result=result, as_of=as_of)
         except Exception as exc:  # one table's failure must not stop the run
             state, code = "FAILED", _error_code(exc)
             message = "".join(traceback.format_exception_only(type(exc), exc)).strip()
-        if result.batches and layer.is_registered(table):
-            layer.register(table)  # published views see the new batches
         return (str(uuid.uuid4()), task_name(table), database, raw_schema, state, code, message,
                 scheduled, started, _now(), 1, result.rows_loaded)
 
@@ -174,7 +182,7 @@ def load_all_raw_tables(
 def reloader(
     spark: SparkSession,
     layer: RawLayer,
-    landings: Mapping[str, str],
+    landings: Mapping[str, str] | str,
     run_log_path: str,
     history_path: str,
     env: str = "PROD",

@@ -1,8 +1,8 @@
 """Publish the merged layer: one current-state view per raw table.
 
 Each view is a persistent Spark SQL view over the raw table's catalog
-registration, so readers always see the newest loaded rows.  The view text
-lists the raw table's columns as they are at publish time; a table whose
+registration, which every load keeps up to date, so readers always see the newest loaded rows, also after a column's
+type has widened.  The view text lists the raw table's columns as they are at publish time; a table whose
 columns changed shows up in :func:`views_to_refresh` (its DDL time moved) and
 is published again, so views follow added columns.
 
@@ -54,6 +54,14 @@ def current_state_view_sql(source: str, columns: list[str]) -> str:
     )
 
 
+def published_views(spark: SparkSession, merged_schema: str = "FEED_PA_MERGED") -> DataFrame:
+    """The views that the merged layer has in Spark's catalog: ``table_schema``, ``table_name``, ``table_type``."""
+    database = merged_schema.lower()
+    views = spark.catalog.listTables(database) if spark.catalog.databaseExists(database) else []
+    rows = [(merged_schema, v.name.upper(), "VIEW") for v in views if v.tableType == "VIEW" and not v.isTemporary]
+    return spark.createDataFrame(rows, "table_schema string, table_name string, table_type string")
+
+
 def publish_merged_views(
     spark: SparkSession,
     catalog: DataFrame,
@@ -75,9 +83,8 @@ def publish_merged_views(
     for name in names:
         try:
             source = layer.register(name)
-            columns = [c for c in spark.table(source).columns if c not in (BATCH_COLUMN, SOURCE_FILE_COLUMN)]
-            body = current_state_view_sql(source, columns)
-            spark.sql(f"CREATE OR REPLACE VIEW {_q(database)}.{_q(name.upper())} AS {body}")
+            body = current_state_view_sql(source, spark.table(source).columns)
+            spark.sql(f"CREATE OR REPLACE VIEW {_q(database)}.{_q(name.upper())} WITH SCHEMA TYPE EVOLUTION AS {body}")
         except Exception as exc:
             raise ViewNotBuildable(f"table {name.upper()}: cannot publish its merged view: {exc}") from exc
     return spark.createDataFrame([(n.upper(),) for n in names], "table_name string")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import epoch_ms_to_utc
+from tidemark.functions import epoch_ms_to_utc, utc_wall_clock
 
 COUNT_FIELD = "totalProcessedRecordsCount"
 WRITE_TIME_FIELD = "lastSuccessfulWriteTimestamp"
@@ -71,6 +71,12 @@ def manifest_entries(spark: SparkSession, documents: DataFrame) -> DataFrame:
     )
 
 
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """The manifest file of a landing area as a document, written when the file was last changed."""
+    written_at = utc_wall_clock("_metadata.file_modification_time").alias("written_at")
+    return spark.read.text(path, wholetext=True).select(F.lit(1).cast("long").alias("manifest_id"), written_at, F.col("value").alias("body"))
+
+
 def newest_document(documents: DataFrame) -> DataFrame:
     """The manifest document(s) with the greatest ``written_at``.
 

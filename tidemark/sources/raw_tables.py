@@ -2,9 +2,15 @@
 
 Layout of a raw table at ``<path>``::
 
-    <path>/_schema/           the stored schemas (one JSON text row each); the newest counts
-    <path>/_loaded/           which landed files each load batch read
+    <path>/_schema/           the table's states (one JSON text row each); the newest counts
+    <path>/_registered/       names under which Spark's catalog knows the table
     <path>/_batch=<n>/        rows appended by load batch n
+    <path>/_loaded/           which landed files each load batch read
+    <path>/_checkpoint/       which landed files the loads have seen
+
+A state holds the schema, the time of the change, and the folder of the rows with that of their checkpoint.  Rebuilt
+rows are written to a folder of their own, and one new state then switches to them: readers see all old or all
+new rows, and loads go on from the files that the new rows came from.
 
 Every batch folder is written with ``overwrite``, so replaying a batch after a
 crash never duplicates rows.  Folders starting with '_' and without '=' are
@@ -15,6 +21,8 @@ Only Spark APIs touch storage, so any Hadoop-compatible file system works.
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -29,43 +37,65 @@ class SchemaConflict(ValueError):
     """A landed column's type cannot be read under the stored type."""
 
 
-def _schema_path(path: str) -> str:
-    return f"{path.rstrip('/')}/_schema"
+@dataclass(frozen=True)
+class TableState:
+    """What a raw table holds since ``changed_at``: rows under ``data`` with a schema, loaded as ``checkpoint`` says."""
+
+    version: int
+    changed_at: str | None
+    schema: T.StructType
+    data: str
+    checkpoint: str
 
 
-def loaded_path(path: str) -> str:
-    return f"{path.rstrip('/')}/_loaded"
+def utc_text(at: datetime | str | None = None) -> str:
+    """A UTC wall-clock time as text; now, if none is given."""
+    at = datetime.now(timezone.utc).replace(tzinfo=None) if at is None else at
+    return at.strftime("%Y-%m-%d %H:%M:%S.%f") if isinstance(at, datetime) else at
 
 
-def _schema_versions(spark: SparkSession, path: str) -> list[dict]:
+def state_of(path: str, text: str) -> TableState:
+    """A state from its JSON text; folders are relative to the table's."""
+    stored, root = json.loads(text), path.rstrip("/")
+    data = f"{root}/{stored['data']}" if stored.get("data") else root
+    return TableState(stored["version"], stored.get("at"), T.StructType.fromJson(stored["schema"]), data, f"{data}/_checkpoint")
+
+
+def read_state(spark: SparkSession, path: str) -> TableState | None:
+    """The newest state of a raw table, or None if the table does not exist."""
     try:
-        return [json.loads(r[0]) for r in spark.read.text(_schema_path(path)).collect()]
+        texts = [r[0] for r in spark.read.text(f"{path.rstrip('/')}/_schema").collect()]
     except AnalysisException:
-        return []
+        return None
+    return max((state_of(path, t) for t in texts), key=lambda s: s.version, default=None)
 
 
-def read_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    """The stored schema of a raw table, or None if the table does not exist."""
-    newest = max(_schema_versions(spark, path), key=lambda s: s["version"], default=None)
-    return newest and T.StructType.fromJson(newest["schema"])
+def write_state(spark: SparkSession, path: str, schema: T.StructType, at: datetime | str | None = None, data: str | None = None) -> None:
+    """Add a state beside earlier ones, so that a stop midway leaves the last one in force.
 
+    ``data`` names a new folder below the table's for its rows; without it they stay where they are.
+    """
+    last = read_state(spark, path)
+    if data is None and last and last.data != path.rstrip("/"):
+        data = last.data[len(path.rstrip("/")) + 1 :]
+    text = json.dumps({"version": last.version + 1 if last else 1, "at": utc_text(at), "schema": schema.jsonValue(), "data": data or ""})
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(f"{path.rstrip('/')}/_schema")
 
-def write_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Store a raw table's schema beside earlier ones, so that a stop midway leaves the last one in force."""
-    version = max((s["version"] for s in _schema_versions(spark, path)), default=0) + 1
-    text = json.dumps({"version": version, "schema": schema.jsonValue()})
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(_schema_path(path))
+
+def read_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The stored schema of a raw table, or None if the table does not exist."""
+    state = read_state(spark, path)
+    return state and state.schema
 
 
-def create_raw_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+def create_raw_table(spark: SparkSession, path: str, schema: T.StructType, at: datetime | str | None = None) -> bool:
     """Create an empty raw table with lower-cased column names.
 
     Returns False, creating nothing, when the table already exists.
     """
-    if read_schema(spark, path) is not None:
+    if read_state(spark, path) is not None:
         return False
-    lowered = T.StructType([T.StructField(f.name.lower(), f.dataType, True) for f in schema.fields])
-    write_schema(spark, path, lowered)
+    write_state(spark, path, T.StructType([T.StructField(f.name.lower(), f.dataType, True) for f in schema.fields]), at)
     return True
 
 
@@ -74,17 +104,55 @@ def read_raw_table(spark: SparkSession, path: str, with_load_columns: bool = Fal
 
     Columns added after a file was loaded read as NULL for that file's rows.
     """
-    schema = read_schema(spark, path)
-    if schema is None:
+    state = read_state(spark, path)
+    if state is None:
         raise FileNotFoundError(f"no raw table at {path}")
     full = T.StructType(
-        list(schema.fields)
+        list(state.schema.fields)
         + [T.StructField(SOURCE_FILE_COLUMN, T.StringType(), True), T.StructField(BATCH_COLUMN, T.LongType(), True)]
     )
-    df = spark.read.schema(full).parquet(path)
+    df = spark.read.schema(full).parquet(state.data)
     return df if with_load_columns else df.drop(*LOAD_COLUMNS)
 
 
+def _registered_path(path: str) -> str:
+    return f"{path.rstrip('/')}/_registered"
+
+
+def registrations(spark: SparkSession, path: str) -> list[str]:
+    """The names under which the table has been registered in Spark's catalog."""
+    try:
+        return sorted({r[0] for r in spark.read.text(_registered_path(path)).collect()})
+    except AnalysisException:
+        return []
+
+
+def show_in_catalog(spark: SparkSession, name: str, state: TableState) -> None:
+    """Make the catalog table ``name`` read the table's present files under its present schema.
+
+    Spark cannot change a registered column's type or a table's folder, so then the table is registered anew;
+    that touches no file.
+    """
+    comment = f"state {state.version}"
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).description == comment:
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in state.schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') COMMENT '{comment}' LOCATION '{state.data}'")
+
+
+def register_raw_table(spark: SparkSession, path: str, name: str) -> None:
+    """Register the table as ``name`` (``database.table``); every later load keeps the registration right."""
+    state = read_state(spark, path)
+    if state is None:
+        raise FileNotFoundError(f"no raw table at {path}")
+    if name not in registrations(spark, path):
+        spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("append").text(_registered_path(path))
+    show_in_catalog(spark, name, state)
+
+
 # Types a Parquet column can be read as, under Spark's vectorized reader,
 # without loss: the stored type (key) accepts files holding any listed type.
 _WIDENS = {
@@ -131,9 +199,14 @@ def fold_schema(stored: T.StructType, landed: T.StructType, table: str = "") ->
     return T.StructType(fields)
 
 
+def loaded_path(data: str) -> str:
+    return f"{data.rstrip('/')}/_loaded"
+
+
 def loaded_files(spark: SparkSession, path: str) -> DataFrame:
     """Distinct landed-file paths the table's load batches have read."""
+    state = read_state(spark, path)
     try:
-        return spark.read.parquet(loaded_path(path)).select(SOURCE_FILE_COLUMN).distinct()
+        return spark.read.parquet(loaded_path(state.data if state else path)).select(SOURCE_FILE_COLUMN).distinct()
     except AnalysisException:
         return spark.createDataFrame([], f"{SOURCE_FILE_COLUMN} string")

@@ -12,19 +12,25 @@ The load is a Structured Streaming query over the table's landing folder:
 * the stream delivers file paths only; each micro-batch folds the schemas of its
   files into the stored schema (new columns are added at the end, compatible
   types widened) and reads them under the result; a type that cannot be read
-  under the stored one fails the batch before anything of it is written.
+  under the stored one fails the batch before anything of it is written;
+* tables registered in Spark's catalog show each batch as soon as it is written.
 
 Only names ending exactly in '.parquet' load.  Rows are never deduplicated:
 redelivered copies stay, as the changelog received them.  Run it on demand
 (``interval=None``: process what has landed, then stop) or on a schedule
-(``interval="5 minutes"``: returns the running query).
+(``interval="5 minutes"``: returns the running query).  :func:`rebuild_raw_table`
+replaces a damaged table by all that has landed.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
+from datetime import datetime
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,12 +41,14 @@ from tidemark.sources.raw_tables import (
     BATCH_COLUMN,
     SOURCE_FILE_COLUMN,
     SchemaConflict,
+    TableState,
     fold_schema,
     loaded_files,
     loaded_path,
-    read_raw_table,
-    read_schema,
-    write_schema,
+    read_state,
+    registrations,
+    show_in_catalog,
+    write_state,
 )
 
 DATA_GLOB = "*.parquet"
@@ -60,38 +68,35 @@ class LoadResult:
     schema_changed: bool = False
 
 
-def _schema_folder(path: str, landing: str) -> str:
-    rel = path.split(landing.rstrip("/").split(":", 1)[-1].rstrip("/") + "/", 1)[-1]
-    return rel.split("/", 1)[0] if "/" in rel else ""
+def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shape of each Parquet file: its lower-cased column names with their types, in order of name."""
+    import pyarrow.fs as fs
+    import pyarrow.parquet as pq
 
-
-def _landed_schema(spark: SparkSession, paths: list[str], table: str) -> T.StructType:
-    """Merged schema of files that share a schema folder; per file on conflict."""
-    try:
-        return spark.read.option("mergeSchema", "true").parquet(*paths).schema
-    except Exception:
-        merged = T.StructType([])
-        for p in paths:
-            merged = fold_schema(merged, spark.read.parquet(p).schema, table)
-        return merged
+    for rows in batches:
+        shapes = []
+        for path in rows["path"].to_pylist():
+            local = path.startswith(("file:", "/"))
+            store, inside = (fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")) if local else fs.FileSystem.from_uri(quote(path, safe=":/=@"))
+            with store.open_input_file(inside) as file:
+                shapes.append("\n".join(sorted(f"{f.name.lower()} {f.type}" for f in pq.read_schema(file))))
+        yield pa.RecordBatch.from_arrays([rows["path"], pa.array(shapes, pa.string())], ["path", "shape"])
 
 
-def _fold_files(spark: SparkSession, landing: str, table_path: str, paths: list[str], table: str) -> tuple[T.StructType, bool]:
-    """The stored schema widened by that of ``paths``, and whether it changed.
+def landed_schemas(spark: SparkSession, paths: list[str]) -> list[T.StructType]:
+    """Schemas that together cover all of the Parquet files.
 
-    Files are grouped by their first-level (schema) folder, and each group's
-    footers are merged by Spark in parallel.  Raises :class:`SchemaConflict`
-    on an incompatible type, before anything is written.
+    Spark merges the footers in parallel.  Where it cannot, because files differ in the width of a number, say,
+    executors sort the files by shape and one file of each shape is read; Arrow must know their file system then.
     """
-    groups: dict[str, list[str]] = defaultdict(list)
-    for path in paths:
-        groups[_schema_folder(path, landing)].append(path)
-    folded = stored = read_schema(spark, table_path)
-    for folder in sorted(groups):
-        folded = fold_schema(folded, _landed_schema(spark, groups[folder], table), table)
-    if folded != stored:
-        write_schema(spark, table_path, folded)
-    return folded, folded != stored
+    try:
+        return [spark.read.option("mergeSchema", "true").parquet(*paths).schema]
+    except Exception as failure:
+        if "CANNOT_MERGE_SCHEMAS" not in str(failure):
+            raise
+    files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(max(1, len(paths) // 100))
+    shapes = files.mapInArrow(_footers, "path string, shape string").groupBy("shape").agg(F.min("path").alias("path"))
+    return [spark.read.parquet(r["path"]).schema for r in shapes.orderBy("path").collect()]
 
 
 def _is_new(spark: SparkSession, checkpoint: str) -> bool:
@@ -116,63 +121,136 @@ def landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int)
     )
 
 
+class _Load:
+    """Writes micro-batches of landed files into ``state``, whose schema widens as they need."""
+
+    def __init__(self, spark: SparkSession, state: TableState, table: str, result: LoadResult):
+        self.spark, self.state, self.table, self.result = spark, state, table, result
+        self.conflict: SchemaConflict | None = None
+
+    def widened(self, schema: T.StructType) -> None:
+        """Called before the first rows of a new schema are written."""
+        self.state = replace(self.state, schema=schema)
+
+    def written(self) -> None:
+        """Called after each batch."""
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        paths = [r["path"] for r in batch.where("length > 0").select("path").collect()]
+        if not paths:
+            return
+        schema = self.state.schema
+        try:
+            for landed in landed_schemas(self.spark, paths):
+                schema = fold_schema(schema, landed, self.table)
+        except SchemaConflict as conflict:
+            self.conflict = conflict
+            raise
+        if schema != self.state.schema:
+            self.widened(schema)
+            self.result.schema_changed = True
+        rows = self.spark.read.schema(schema).parquet(*paths).select("*", F.col("_metadata.file_path").alias(SOURCE_FILE_COLUMN))
+        target = f"{self.state.data}/{BATCH_COLUMN}={batch_id}"
+        rows.write.mode("overwrite").parquet(target)
+        files = self.spark.read.parquet(target).select(SOURCE_FILE_COLUMN).distinct()
+        files.write.mode("overwrite").parquet(f"{loaded_path(self.state.data)}/{BATCH_COLUMN}={batch_id}")
+        self.result.batches.append(batch_id)
+        self.written()
+
+    def run(self, landing: str, checkpoint: str, interval: str | None, max_files_per_trigger: int) -> StreamingQuery | None:
+        """Load what has landed; with an ``interval``, return the query that goes on loading."""
+        writer = landed_files(self.spark, landing, max_files_per_trigger).writeStream.foreachBatch(self).option("checkpointLocation", checkpoint)
+        if self.table:
+            writer = writer.queryName(f"load_{self.table.lower()}")
+        if interval is not None:
+            return writer.trigger(processingTime=interval).start()
+        try:
+            writer.trigger(availableNow=True).start().awaitTermination()
+        except Exception:
+            if self.conflict:
+                raise self.conflict from None
+            raise
+        finally:
+            if self.result.batches:
+                rows = self.spark.read.schema(f"{BATCH_COLUMN} long").parquet(self.state.data)
+                self.result.rows_loaded = rows.where(F.col(BATCH_COLUMN).isin(self.result.batches)).count()
+        return None
+
+
+class _TableLoad(_Load):
+    """A load into the table in use: its state and its registrations follow at once."""
+
+    def __init__(self, spark: SparkSession, path: str, table: str, result: LoadResult, as_of: datetime | str | None):
+        super().__init__(spark, read_state(spark, path), table, result)
+        self.path, self.as_of = path, as_of
+        self.names = registrations(spark, path) if self.state else []
+
+    def widened(self, schema: T.StructType) -> None:
+        write_state(self.spark, self.path, schema, self.as_of)
+        self.state = read_state(self.spark, self.path)
+
+    def written(self) -> None:
+        for name in self.names:
+            if self.spark.catalog.tableExists(name):
+                show_in_catalog(self.spark, name, self.state)
+
+
 def load_raw_table(
     spark: SparkSession,
     landing: str,
     table_path: str,
-    checkpoint: str,
+    checkpoint: str | None = None,
     table: str = "",
     interval: str | None = None,
     max_files_per_trigger: int = FILES_PER_BATCH,
     result: LoadResult | None = None,
+    as_of: datetime | str | None = None,
 ) -> LoadResult | StreamingQuery:
     """Append each landed file of one table to its raw table exactly once.
 
     A micro-batch takes up to ``max_files_per_trigger`` files; the next one goes
     on with the rest.  ``result`` is filled even when the load fails midway.
-    Keep ``checkpoint`` with the table: a new one would restart batch ids and
-    overwrite earlier batches, so a table with batches refuses it.
+    ``as_of`` (UTC, default now) is noted as the time of a new column or type.
+    The checkpoint lies with the table unless one is given; a new one would restart
+    batch ids and overwrite earlier batches, so a table with batches refuses it.
     """
-    if read_schema(spark, table_path) is None:
+    result = LoadResult() if result is None else result
+    load = _TableLoad(spark, table_path, table, result, as_of)
+    if load.state is None:
         raise FileNotFoundError(f"table {table or table_path}: no raw table at {table_path}")
+    checkpoint = checkpoint or load.state.checkpoint
     if _is_new(spark, checkpoint) and not loaded_files(spark, table_path).isEmpty():
         raise ValueError(f"table {table or table_path}: it has batches, but {checkpoint} holds no checkpoint")
-    result = LoadResult() if result is None else result
-    conflicts: list[SchemaConflict] = []
+    return load.run(landing, checkpoint, interval, max_files_per_trigger) or result
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        paths = [r["path"] for r in batch.where("length > 0").select("path").collect()]
-        if not paths:
-            return
-        try:
-            schema, changed = _fold_files(spark, landing, table_path, paths, table)
-        except SchemaConflict as conflict:
-            conflicts.append(conflict)
-            raise
-        rows = spark.read.schema(schema).parquet(*paths).select("*", F.col("_metadata.file_path").alias(SOURCE_FILE_COLUMN))
-        target = f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
-        rows.write.mode("overwrite").parquet(target)
-        files = spark.read.parquet(target).select(SOURCE_FILE_COLUMN).distinct()
-        files.write.mode("overwrite").parquet(f"{loaded_path(table_path)}/{BATCH_COLUMN}={batch_id}")
-        result.schema_changed |= changed
-        result.batches.append(batch_id)
-
-    writer = landed_files(spark, landing, max_files_per_trigger).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    if table:
-        writer = writer.queryName(f"load_{table.lower()}")
-    if interval is not None:
-        return writer.trigger(processingTime=interval).start()
-    try:
-        writer.trigger(availableNow=True).start().awaitTermination()
-    except Exception:
-        if conflicts:
-            raise conflicts[0] from None
-        raise
-    finally:
-        if result.batches:
-            raw = read_raw_table(spark, table_path, with_load_columns=True)
-            result.rows_loaded = raw.where(F.col(BATCH_COLUMN).isin(result.batches)).count()
-    return result
-
-
-__all__ = ["LoadResult", "SchemaConflict", "landed_files", "load_raw_table"]
+
+def rebuild_raw_table(
+    spark: SparkSession,
+    landing: str,
+    table_path: str,
+    table: str = "",
+    max_files_per_trigger: int = FILES_PER_BATCH,
+    as_of: datetime | str | None = None,
+) -> LoadResult:
+    """Replace all rows of a raw table by those of every file in its landing folder.
+
+    Rows, schema and the record of loaded files are built anew beside the old ones; whatever the damage was has
+    no part in them.  One new state then switches to them, and later loads (without a checkpoint of their own) go on from
+    there.  If the rebuild fails, or no file has landed, the table stays as it is.  Stop scheduled loads of the table first.
+    """
+    if read_state(spark, table_path) is None:
+        raise FileNotFoundError(f"table {table or table_path}: no raw table at {table_path}")
+    name = f"_rebuilt-{uuid.uuid4().hex}"
+    data = f"{table_path.rstrip('/')}/{name}"
+    load = _Load(spark, TableState(0, None, T.StructType([]), data, f"{data}/_checkpoint"), table, LoadResult())
+    load.run(landing, load.state.checkpoint, None, max_files_per_trigger)
+    if not load.result.batches:
+        raise FileNotFoundError(f"table {table or table_path}: no data file has landed in {landing}")
+    write_state(spark, table_path, load.state.schema, as_of, name)
+    for registered in registrations(spark, table_path):
+        if spark.catalog.tableExists(registered):
+            show_in_catalog(spark, registered, read_state(spark, table_path))
+    return load.result
+
+
+__all__ = ["LoadResult", "SchemaConflict", "landed_files", "load_raw_table", "rebuild_raw_table"]
