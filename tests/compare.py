@@ -27,6 +27,23 @@ def duck_connection(sf_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def without_ties(sf_dir: str, folder: str) -> str:
+    """A copy of the tables in which different changes of an entity never tie for its state; returns the folder.
+
+    Any change with the greatest sequence may count as the state, so two engines can only be compared where there is one.
+    Of changes that are equal in all columns that rank them, all copies of one stay.
+    """
+    con = duck_connection(sf_dir)
+    for (name,) in con.execute("SELECT view_name FROM duckdb_views() WHERE NOT internal").fetchall():
+        rows = f'SELECT * FROM "{name}"'
+        if name in ("pa_policy", "cl_claim"):
+            rows = f"""SELECT * EXCLUDE place FROM (
+                SELECT *, dense_rank() OVER (PARTITION BY id, lpad(gwcbi___seqval_hex, 32, '0'), gwcbi___connector_ts_ms, gwcbi___lsn, gwcbi___tx_id
+                                             ORDER BY hash(t), t::VARCHAR) AS place FROM "{name}" t) WHERE place = 1"""
+        con.execute(f"COPY ({rows}) TO '{folder}/{name}.parquet' (FORMAT parquet)")
+    return folder
+
+
 def canon(v):
     if v is None:
         return None

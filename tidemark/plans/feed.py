@@ -14,7 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import audit, claims, discovery, history, merge, profile, runs, volume
+from tidemark.operators import audit, claims, delays, discovery, history, merge, profile, runs, timeline, volume
 from tidemark.sources import catalog as catalog_src
 from tidemark.sources import listing, manifest
 from tidemark.sources.tables import read_table
@@ -25,6 +25,8 @@ AUDIT_AS_OF = "2025-04-01 00:00:00"
 RUN_SINCE = "2025-03-31 00:00:00"
 VERDICT_AS_OF = "2025-03-31 00:30:00"
 STATE_AS_OF_MS = 1742083200000
+DELTA_TO_MS = 1743465600000
+LOSS_COLUMNS = ("policy_number", "policy_status", "term_premium", "effective_date", "expiration_date")
 
 
 def _changelogs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -384,3 +386,45 @@ def change_volume_anomalies(spark: SparkSession, root: str, threshold: float = 3
 def table_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Newest change and arrival of each changelog against the newest heartbeat."""
     return audit.table_freshness(_changelogs(spark, root), read_table(spark, root, HEARTBEAT))
+
+
+# --- state over time -----------------------------------------------------------
+
+
+def policy_at_loss_date(spark: SparkSession, root: str) -> DataFrame:
+    """Each live claim with its policy as it stood on the day of the loss."""
+    return timeline.policies_at_loss(read_table(spark, root, CLAIMS), read_table(spark, root, POLICIES), LOSS_COLUMNS)
+
+
+def daily_policy_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Live policies and their premium at the end of every day, by product and currency."""
+    return timeline.daily_portfolio(read_table(spark, root, POLICIES))
+
+
+def portfolio_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How late changes corrected the book of policies that each day closed with."""
+    return timeline.portfolio_restatements(read_table(spark, root, POLICIES))
+
+
+def policy_delta_extract(spark: SparkSession, root: str, from_ms: int = STATE_AS_OF_MS, to_ms: int = DELTA_TO_MS) -> DataFrame:
+    """Inserts, updates and deletes that turn the policies known at one moment into those of another."""
+    policies = read_table(spark, root, POLICIES)
+    return timeline.state_delta(merge.state_as_of(policies, from_ms), merge.state_as_of(policies, to_ms))
+
+
+def heartbeat_outage_report(
+    spark: SparkSession, root: str, as_of: str | datetime = AUDIT_AS_OF, limit_minutes: float = 20, database: str = DATABASE, schema: str = RAW_SCHEMA
+) -> DataFrame:
+    """Outages of the heartbeat, and whether loads went on meanwhile."""
+    tables = (read_table(spark, root, t) for t in (HEARTBEAT, "run_log", "task_runs"))
+    return delays.heartbeat_outage_report(*tables, as_of, database, schema, limit_minutes)
+
+
+def landing_to_load_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How long landed files waited for the next load of their table, by table and day."""
+    return delays.landing_to_load_delay(read_table(spark, root, "landed_files"), read_table(spark, root, "task_runs"))
+
+
+def landed_column_history(spark: SparkSession, root: str) -> DataFrame:
+    """The columns of each table's landed files with their types and times."""
+    return listing.column_history(read_table(spark, root, "landed_files"), read_table(spark, root, "landed_schemas"))

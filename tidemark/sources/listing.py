@@ -163,3 +163,30 @@ def folders_holding_data(listing: DataFrame, suffix: str = INFERENCE_SUFFIX) ->
         .groupBy(F.lower(first_segment("relative_path")).alias("table_name"))
         .agg(F.count(F.lit(1)).alias("data_files"))
     )
+
+
+def column_history(listing: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Which columns the landed data files of each table hold, since when and with which types.
+
+    ``schemas`` has the ``columns`` (``name`` and ``type``) of each ``relative_path``.  Names match ignoring case.  Types
+    conflict unless a load can widen one to the other.
+    """
+    files = schemas.join(data_files(listing).select("relative_path", "last_modified"), "relative_path").select(
+        F.lower(first_segment("relative_path")).alias("table_name"), "last_modified",
+        F.filter("columns", lambda c: c["name"].isNotNull() & c["type"].isNotNull()).alias("columns"),
+    )
+    # One entry for each column of a file, however often the file names it.
+    named = files.withColumn("names", F.array_distinct(F.transform("columns", lambda c: F.lower(c["name"]))))
+    column = F.explode("names").alias("column_name")
+    own_types = F.array_distinct(F.transform(F.filter("columns", lambda c: F.lower(c["name"]) == F.col("column_name")), lambda c: c["type"]))
+    held = named.select("table_name", "last_modified", "columns", column).select("table_name", "column_name", "last_modified", own_types.alias("own_types"))
+    columns = held.groupBy("table_name", "column_name").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("own_types")))).alias("types"),
+        F.count(F.lit(1)).alias("column_files"), F.min("last_modified").alias("first_seen"), F.max("last_modified").alias("last_seen"),
+    )
+    counted = files.groupBy("table_name").agg(F.count(F.lit(1)).alias("table_files"))
+    widens = F.size(F.array_except("types", F.array(F.lit("int"), F.lit("bigint")))) == 0
+    return columns.join(counted, "table_name").select(
+        "table_name", "column_name", "types", "table_files", "column_files", "first_seen", "last_seen",
+        ((F.size("types") > 1) & ~widens).alias("conflict"),
+    )
