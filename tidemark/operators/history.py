@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import OPERATION, SEQUENCE_HEX, delete_flag, epoch_ms_to_utc, sequence_key
-from tidemark.operators.merge import DELETE_FLAG, KEY, change_order
+from tidemark.operators.merge import DELETE_FLAG, KEY, TIE_BREAKERS, change_order
 from tidemark.operators.topn import keep_first
 
 
@@ -26,14 +26,15 @@ def _default_slices(df: DataFrame) -> int:
 
 
 def linked_versions(
-    changes: DataFrame, carry: tuple[str, ...], slices: int | None = None
+    changes: DataFrame, carry: tuple[str, ...], slices: int | None = None, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Distinct versions of every key, oldest first, each with its neighbours.
 
     Adds ``version_number`` (from 1), ``__prev_<c>`` and ``__next_<c>`` for each
     column ``c`` of ``carry`` (NULL at the ends) and ``is_current`` (no later
     version).  The order is the exact reverse of the current-state ranking, so
-    a key's last version is its current-state row.
+    a key's last version is its current-state row; versions that tie come in the order of a hash.
+    Of the other columns only the operation and those of ``keep`` remain.
 
     A key may hold a large share of all rows.  The versions are therefore
     range-partitioned on (key, order) into balanced slices whose boundaries
@@ -44,7 +45,9 @@ def linked_versions(
     slices are checkpointed so that every use sees the same boundaries.
     """
     versions = distinct_versions(changes)
-    order = change_order(versions, newest_first=False)
+    order = [*change_order(versions, newest_first=False), F.col("__tie")]
+    needed = dict.fromkeys([KEY, SEQUENCE_HEX, OPERATION, *(c for c in TIE_BREAKERS if c in versions.columns), *carry, *keep])
+    versions = versions.select(*needed, F.xxhash64(*versions.columns).alias("__tie"))
     n = slices or _default_slices(versions)
     sliced = reliable_checkpoint(
         versions.repartitionByRange(n, F.col(KEY).asc_nulls_first(), *order).withColumn(
@@ -79,7 +82,7 @@ def linked_versions(
     first_in_slice = F.col("__rn") == 1
     last_in_slice = F.col("__rn") == F.col("__n")
     out = joined.select(
-        *versions.columns,
+        *needed,
         (F.col("__rn") + F.col("__offset")).cast("int").alias("version_number"),
         *[F.when(first_in_slice, F.col(f"__bprev_{c}")).otherwise(F.col(f"__lprev_{c}")).alias(f"__prev_{c}")
           for c in carry],
@@ -99,7 +102,7 @@ def version_history(
     ``valid_from`` (NULL for the last, and possibly earlier than ``valid_from``
     where sequence and time disagree).
     """
-    linked = linked_versions(changes, ("gwcbi___payload_ts_ms",), slices)
+    linked = linked_versions(changes, ("gwcbi___payload_ts_ms",), slices, payload)
     return linked.select(
         KEY,
         "version_number",
