@@ -76,6 +76,17 @@ def test_leaks(spark, rows, docs, no_docs):
     assert find_leaks(no_docs, table).count() == 0 and find_leaks(docs, table.limit(0)).count() == 0
 
 
+def test_leaks_between_other_punctuation_and_of_few_words(spark):
+    docs = [
+        (1, "He asked: \u201cWhich river flows through the old town of Bern?\u201d \u2014 and left."),
+        (2, "the longer text goes on until red green blue follows and then ends"),
+        (3, "the longer text goes on until red blue green follows and then ends"), (4, "Yes!"), (5, "yes it is so and not otherwise"),
+    ]
+    items = [(1, "which river flows through the old town of Bern"), (2, "Red, green, blue"), (3, "yes")]
+    leaks = find_leaks(spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in leaks.collect()} == {(1, 1), (2, 2), (4, 3)}
+
+
 def test_shares_and_seats():
     assert targets([10, 100, 0], [5, 1, 1], 3) == [30, 80, 0]
     assert apportion([53, 24, 23], 7) == [3, 2, 2] and apportion([0, 0], 3) == [0, 0]
@@ -113,8 +124,8 @@ def test_copies_stay_together_beside_a_very_common_text(spark):
     shards = {}
     for r in shard_documents(docs, 8).where("text != 'common'").collect():
         shards.setdefault(r["text"], set()).add(r["shard"])
-    # Each of the seven boundaries can part the copies of one text.
-    assert len(shards) == 100 and sum(len(s) - 1 for s in shards.values()) <= 7
+    # No boundary parts the copies of a text that takes little of a shard.
+    assert len(shards) == 100 and all(len(s) == 1 for s in shards.values())
 
 
 def test_quality(spark, rows, docs, no_docs):

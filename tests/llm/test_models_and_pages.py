@@ -1,8 +1,10 @@
 """Classifiers by accuracy on texts they have not seen, and rules for pages by examples."""
 
 import random
+import time
+from html.parser import HTMLParser
 
-from tidemark.llm.html_text import extract_main_text
+from tidemark.llm.html_text import extract_main_text, read_page, text_of
 from tidemark.llm.language_id import identify_languages, train_language_models
 from tidemark.llm.toxicity import score_toxicity, train_toxicity
 from tidemark.llm.url_filter import judge_urls
@@ -76,15 +78,29 @@ def test_url_rules(spark):
         "http://A.net/en/1?q": ("a.net", "/en/1", "a.net/en/", "allow"), "https://w.a.net/en": ("w.a.net", "/en", "net/", "block"),
         "x://net#/": ("net", "", None, "allow"), "h://c.b.org/xy": ("c.b.org", "/xy", "b.org/x", "block"),
         "h://cb.org/xy": ("cb.org", "/xy", None, "allow"), "net/": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
-    }
+    }
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id int, url string, rule string")
     for limit in (10, 0):
         got = judge_urls(pages, rules, max_filtered_rules=limit).orderBy("page_id").collect()
         assert [tuple(r)[1:] for r in got] == list(urls.values())
+        # A repeated page_id may have different urls, each with a verdict of its own.
+        twice = judge_urls(spark.createDataFrame([(1, "h://a.net/"), (1, "h://other.org/")], "page_id int, url string"), rules, max_filtered_rules=limit)
+        assert {(r["host"], r["verdict"]) for r in twice.collect()} == {("a.net", "block"), ("other.org", "allow")}
     assert judge_urls(pages, rules.limit(0)).where("rule IS NULL AND verdict = 'allow'").count() == len(urls)
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_long_texts_are_scored_in_pieces(spark):
+    """A text above the size of a piece gets the language of its letters, like its short parts."""
+    languages = {"xa": ["ka", "to", "ri", "mu"], "xb": ["sch", "ung", "er", "ö"]}
+    rows = [(i, t, lang) for lang, letters in languages.items() for i, t in enumerate(texts_of(letters, 40, 1))]
+    models = train_language_models(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    long = [(i, " ".join(texts_of(letters, 1500, 2)), lang) for i, (lang, letters) in enumerate(languages.items())]
+    assert all(len(t) > 300_000 for _, t, _ in long)
+    got = identify_languages(spark.createDataFrame([*long, (9, None, None), (8, "ka to", "")], "doc_id long, text string, lang string"), models).collect()
+    assert {r["doc_id"]: (r["lang_pred"], r["accepted"]) for r in got if r["doc_id"] != 8} == {0: ("xa", True), 1: ("xb", True), 9: ("und", False)}
+
+
 def test_main_text(spark):
     page = (
         "<html><body><nav><a href='/'>Home</a></nav><div class='post-{n}'><h1>Title &amp; more</h1><p>One\n <b>bo</b>ld&nbsp;line<br>goes on for a while"
@@ -124,3 +140,61 @@ def test_title_and_lead_belong_to_the_article(spark):
     rows = [(i, f"http://h{i}.org/", p) for i, p in enumerate(pages)]
     got = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).orderBy("page_id").collect()
     assert [r["text"] for r in got] == ["Title\nLead\n" + ("The text goes on. " * 20).strip()] * 3
+
+
+def main_texts(spark, pages):
+    rows = [(i, f"http://h{i}.org/", p) for i, p in enumerate(pages)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).orderBy("page_id").collect()
+    return [r["text"] for r in got]
+
+
+def test_ordinary_markup_keeps_the_whole_article(spark):
+    text = "The text goes on and on. " * 10
+    pages = {
+        f"<svg width=1 /><article><p>{text}</p><svg></svg></article>": [text],
+        f"<article><p title=it's>{text}</p><p class='x'>It's over</p></article>": [text, "It's over"],
+        f"<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>{text}</p></article>": ["Title", text],
+        f"<article><p>{text}</p><p class='share-price'>Up 3 %</p><p class='search-results'>None</p><p class='social-share'>Tell all</p></article>": [text, "Up 3 %", "None"],
+        f"<article><p>{text}<span class='ad-hoc'>now</span> and <em class='ad'>Buy!</em>then</p></article>": [text + "now and then"],
+        f"<noscript><article><p>{text}</p></article>": [text],
+        f"<article><p>{text} 1 < 2 and <!-- not --> 3 > 2</p></article>": [text + "1 < 2 and 3 > 2"],
+    }
+    assert main_texts(spark, pages) == ["\n".join(t.strip() for t in blocks) for blocks in pages.values()]
+
+
+def test_broken_pages_end_soon():
+    """A megabyte of unclosed quotes, tags, comments or elements each; all made up."""
+    for page in ('<p a="x>' * 125_000, "<a " * 333_000, "<p title='" * 100_000 + ">", "<svg>" * 200_000 + "x>", "<div>" * 200_000, "<div></p></b>" * 77_000, "<p " + "=" * 1_000_000 + ">"):
+        started = time.process_time()
+        text_of(*read_page(page), None)
+        assert time.process_time() - started < 20
+
+
+class Plain(HTMLParser):
+    """Blocks of pages whose article holds paragraphs only, by another parser."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.blocks, self.open = [], False
+        self.feed(page)
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "p":
+            self.blocks.append("")
+            self.open = True
+
+    def handle_endtag(self, tag):
+        self.open = self.open and tag != "p"
+
+    def handle_data(self, data):
+        if self.open:
+            self.blocks[-1] += data
+
+
+def test_random_pages_against_a_plain_parser():
+    rng = random.Random(4)
+    parts = ["word", " ", "\n\t", "&amp;", "&#228;", "&nbsp;", "ß", "<b>", "</b>", "<i class='x y'>", "</i>", "<!-- c -->", "a=b", "'", '"', "<span title='a > b'>", "</span>", ". "]
+    for _ in range(300):
+        page = "<body><nav>menu</nav><article>" + "".join(f"<p id=p{i}>{''.join(rng.choices(parts, k=rng.randint(0, 40)))}</p>" for i in range(rng.randint(1, 6))) + "</article>"
+        want = [" ".join(b.split()) for b in Plain(page).blocks]
+        assert text_of(*read_page(page), None) == "\n".join(b for b in want if b), page

@@ -8,8 +8,10 @@ container on its host's winning path, so that a page with little text or much cl
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import md5
 from html import unescape
 
 import pyarrow as pa
@@ -17,15 +19,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.url_filter import split_url
+from tidemark.operators.history import reliable_checkpoint
 
-#: A comment, a declaration, a script-like element with its content, or a tag.
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|iframe|svg|textarea|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
-    re.I | re.S,
-)
-_CLASS = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Tasks that share the pages of one host where the hosts are too many to be sent to every task.
+PARTS_PER_HOST = 64
+
+_NAME = re.compile(r"<(/?)([a-z][a-z0-9-]*)", re.I)
+#: The rest of a tag.  Quotes only count after an equals sign, as in title="a > b", not in title=it's.
+_REST = re.compile(r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+>")
+_CLASS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
+#: Elements whose content is no text of the page.  Of those in the second set a missing end tag hides nothing.
+SCRIPTS = frozenset("script style textarea title".split())
+EMBEDDED = frozenset("template noscript iframe svg".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset("main article section div td center".split())
 BLOCKS = CONTAINERS | frozenset(
@@ -38,6 +44,15 @@ CLUTTER_WORDS = frozenset(
     "sidebar aside related recommended share sharing social notice notices cookie cookies consent popup modal newsletter subscribe signup login "
     "comment comments reply replies disqus pagination pager toolbar widget search form complementary contentinfo hidden".split()
 )
+#: Words that only say where or how the others stand: ``page-footer`` is clutter, ``share-price`` is not.
+_LAYOUT_WORDS = frozenset(
+    "site page main global top bottom left right upper lower inner outer first last wrapper wrap container holder region area section block box panel bar row col column "
+    "grid unit slot group list items item link links button buttons btn icon icons count label title small large mobile desktop primary secondary sticky fixed "
+    "overlay inline body content form field input text post posts article entry story blog news".split()
+)
+_ARTICLE_WORDS = frozenset("post article entry story".split())
+#: Elements within a line of text: one of them never ends a paragraph.
+INLINE = frozenset("a abbr b bdi bdo cite code del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var".split())
 #: Their class says nothing about clutter.
 _ROOTS = frozenset(("html", "body", "main"))
 #: Class words that begin with one of these name texts beside the article, which may be longer than it and
@@ -55,12 +70,52 @@ class Container:
     doubt: int = 0
 
 
+def tags(html: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Every tag from left to right: its start, the end of it and of what it hides, its name, whether it closes, its attributes.
+
+    Comments and declarations have no name.  The scan never goes back, so broken markup takes no longer than other text.
+    """
+    at, last, quotes, missing = 0, html.rfind(">"), True, set()
+    while (start := html.find("<", at)) >= 0:
+        if html.startswith("<!--", start):
+            end = html.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(html)
+            yield start, at, "", False, ""
+            continue
+        if start > last:
+            return
+        name = _NAME.match(html, start)
+        if not name:
+            if html[start + 1] not in "!?/":
+                at = start + 1  # a plain less-than sign
+                continue
+            at = html.index(">", start) + 1
+            yield start, at, "", False, ""
+            continue
+        rest = _REST.match(html, name.end()) if quotes else None
+        if not rest:
+            quotes = False  # one is open to the end of the page, so from here on none counts
+        at = rest.end() if rest else html.index(">", start) + 1
+        tag, closes, attributes = name[2].lower(), bool(name[1]), html[name.end() : at - 1]
+        if not closes and (tag in SCRIPTS or tag in EMBEDDED and not (tag == "svg" and attributes.endswith("/"))) and tag not in missing:
+            end = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(html, at)
+            if end:
+                at = html.find(">", end.start()) + 1 or len(html)
+            elif tag in SCRIPTS:
+                at = len(html)
+            else:
+                missing.add(tag)
+            tag = ""
+        yield start, at, tag, closes, attributes
+
+
 def read_page(html: str) -> tuple[list[Container], list[tuple[int, str, int]]]:
     """The containers of a page and its text blocks outside clutter: (container, text, characters within links)."""
     containers = [Container("", -1)]
     blocks: list[tuple[int, str, int]] = []
     # Open elements: tag, container inside it, whether it is clutter by its tag.
     stack: list[tuple[str, int, bool]] = [("", 0, False)]
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
     linked, in_link, position = 0, 0, 0
 
@@ -78,43 +133,61 @@ def read_page(html: str) -> tuple[list[Container], list[tuple[int, str, int]]]:
             pieces.append(text)
             linked += len(text) if in_link else 0
 
-    for token in _TOKEN.finditer(html):
-        add(html[position : token.start()])
-        position = token.end()
-        tag = (token["tag"] or "").lower()
+    def push(tag: str, inside: int, clutter: bool) -> None:
+        stack.append((tag, inside, clutter))
+        opened[tag] += 1
+
+    def close(tag: str) -> None:
+        """End the last element of this name and all inside it."""
+        while opened[tag]:
+            last = stack.pop()[0]
+            opened[last] -= 1
+            if last == tag:
+                break
+
+    for start, end, tag, closes, attributes in tags(html):
+        add(html[position:start])
+        position = end
         if not tag:
             continue
         if tag == "br":
             add(" ")
             continue
-        if tag == "a":
-            in_link = 0 if token["close"] else 1
+        if tag in INLINE:
+            if tag == "a":
+                in_link = 0 if closes else 1
+            # Only inline clutter and what stands inside it is on the stack.
+            if closes:
+                if stack[-1][0] in INLINE:
+                    close(tag)
+            elif stack[-1][0] in INLINE or (attributes and _doubt(tag, attributes)):
+                push(tag, stack[-1][1], True)
             continue
+        while stack[-1][0] in INLINE:
+            close(stack[-1][0])
         if tag not in BLOCKS and tag not in CLUTTER_TAGS:
-            attributes = token["attributes"]
-            if token["close"] or tag in VOID or not attributes or not _doubt(tag, attributes):
-                if token["close"] and any(t == tag for t, _, _ in stack[-8:]):
-                    while stack.pop()[0] != tag:
-                        pass
+            if closes:
+                close(tag)
+                continue
+            if tag in VOID or not attributes or not _doubt(tag, attributes):
                 continue
         end_block()
-        if token["close"]:
-            if any(t == tag for t, _, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+        if closes:
+            close(tag)
         elif tag not in VOID:
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th"):
                 # Their end tags may be missing: a new one ends the last.
                 same = {"td": ("td", "th"), "th": ("td", "th"), "dt": ("dt", "dd"), "dd": ("dt", "dd")}.get(tag, (tag,))
                 if stack[-1][0] in same:
-                    stack.pop()
+                    close(stack[-1][0])
             _, inside, clutter = stack[-1]
-            clutter = clutter or tag in CLUTTER_TAGS
-            doubt = 0 if clutter else _doubt(tag, token["attributes"])
+            # The header of an article has its title; that of a page has not.
+            clutter = clutter or (tag in CLUTTER_TAGS and not (tag == "header" and opened["article"]))
+            doubt = 0 if clutter else _doubt(tag, attributes)
             if (tag in CONTAINERS or doubt) and not clutter:
-                containers.append(Container(f"{containers[inside].path}/{_step(tag, token['attributes'])}", inside, tag, doubt))
+                containers.append(Container(_below(containers[inside].path, _step(tag, attributes)), inside, tag, doubt))
                 inside = len(containers) - 1
-            stack.append((tag, inside, clutter))
+            push(tag, inside, clutter)
     add(html[position:])
     end_block()
     return without_clutter(containers, blocks) if any(c.doubt for c in containers) else (containers, blocks)
@@ -129,10 +202,23 @@ def _words(attributes: str, names: tuple[str, ...]) -> list[str]:
 def _doubt(tag: str, attributes: str) -> int:
     if tag in _ROOTS:
         return 0
-    words = [re.split(r"[-_\d]+", w) for w in _words(attributes, ("class", "id", "role"))]
-    if any(parts[0] in _OTHER_TEXTS and _STATES.isdisjoint(parts) for parts in words):
+    words = [[p for p in re.split(r"[-_\d]+", w) if p] for w in _words(attributes, ("class", "id", "role"))]
+    if any(parts and parts[0] in _OTHER_TEXTS and _STATES.isdisjoint(parts) for parts in words):
         return 2
-    return int(tag != "article" and any(part in CLUTTER_WORDS for parts in words for part in parts))
+    return int(tag != "article" and any(map(_is_clutter, words)))
+
+
+def _is_clutter(parts: list[str]) -> bool:
+    """Whether a class word such as ``page-footer``, in its parts, names something beside the article."""
+    named = CLUTTER_WORDS.intersection(parts)
+    if not named or not named.union(_LAYOUT_WORDS).issuperset(parts):
+        return False
+    return named != {"header"} or _ARTICLE_WORDS.isdisjoint(parts)
+
+
+def _below(path: str, step: str) -> str:
+    """The path of an element inside another one.  Very long beginnings are stood for by their digest."""
+    return f"{path if len(path) < 1000 else md5(path.encode()).hexdigest()}/{step}"
 
 
 def _line(containers: list[Container], i: int) -> list[int]:
@@ -148,16 +234,28 @@ def without_clutter(containers: list[Container], blocks: list[tuple[int, str, in
 
     Layouts name what stands beside the article in the class of what holds both, such as ``content sidebar-right``.
     """
-    kept = {j for i, c in enumerate(containers) if c.tag == "main" for j in _line(containers, i)}
+    kept: set[int] = set()
+
+    def keep(i: int) -> None:
+        """Also all containers around it."""
+        while i >= 0 and i not in kept:
+            kept.add(i)
+            i = containers[i].parent
+
+    for i, c in enumerate(containers):
+        if c.tag == "main":
+            keep(i)
     other = [False] * len(containers)
     for i, c in enumerate(containers[1:], 1):
         other[i] = other[c.parent] or (c.doubt == 2 and i not in kept)
     weight = running_text(containers, [b for b in blocks if not other[b[0]]])
     longest = max((i for i, c in enumerate(containers) if c.tag == "article" and weight[i]), key=weight.__getitem__, default=None)
     if longest is None:
-        kept.update(_line(containers, innermost(weight)))
+        keep(innermost(weight))
     else:  # and those like it, as on a page with many articles
-        kept.update(j for i, c in enumerate(containers) if c.path == containers[longest].path and not other[i] for j in _line(containers, i))
+        for i, c in enumerate(containers):
+            if c.path == containers[longest].path and not other[i]:
+                keep(i)
     place, left = {-1: -1}, []
     for i, c in enumerate(containers):
         if c.parent in place and not other[i] and (not c.doubt or i in kept):
@@ -223,7 +321,7 @@ def extract_main_text(pages: DataFrame, hosts_to_broadcast: int = 100_000) -> Da
 
     Blocks are joined by a line break; white space within one becomes a single space.  A null or empty
     page has an empty text.  Pages without a host vote together.  Of paths with equal votes the first in
-    the alphabet wins.  Other columns are ignored.
+    the alphabet wins.  Repeated rows vote as often as they occur and each get the text.  Other columns are ignored.
     """
     rows = pages.select("page_id", "url", "html", split_url(F.col("url"))[0].alias("host"))
 
@@ -239,10 +337,14 @@ def extract_main_text(pages: DataFrame, hosts_to_broadcast: int = 100_000) -> Da
     # A host has one row here for each of its paths.
     first = Window.partitionBy("host").orderBy(F.desc("count"), "path")
     winners = votes.withColumn("n", F.row_number().over(first)).where("n = 1").select("host", F.col("path").alias("winner"))
-    winners = winners.cache()
+    winners = reliable_checkpoint(winners)
     if winners.count() <= hosts_to_broadcast:
-        winners = F.broadcast(winners)
-    voted = rows.join(winners, "host", "left").select("page_id", "url", "html", "winner")
+        voted = rows.join(F.broadcast(winners), "host", "left")
+    else:  # the pages of a large host are spread over several tasks
+        spread = F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS_PER_HOST))
+        several = winners.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS_PER_HOST - 1))).cast("long"))
+        voted = rows.withColumn("part", spread).join(several, ["host", "part"], "left")
+    voted = voted.select("page_id", "url", "html", "winner")
 
     def batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:

@@ -15,6 +15,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -216,6 +217,14 @@ def train_language_models(labelled: DataFrame, texts_per_language: int = 600) ->
     return LanguageModels({r["lang"]: pickle.loads(r["model"]) for r in fitted}, {r["lang"]: np.frombuffer(r["runs"], np.uint32).reshape(-1, ORDER) for r in fitted})
 
 
+def _in_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Very long texts cut up, so that scoring one takes no more memory than many short ones; and the row of each piece."""
+    if (pc.max(pc.binary_length(texts)).as_py() or 0) <= SCORED_BYTES:
+        return texts, np.arange(len(texts))
+    pieces = [[t[i : i + SCORED_BYTES // 4] for i in range(0, len(t), SCORED_BYTES // 4)] if t else [t] for t in texts.to_pylist()]
+    return pa.array([p for own in pieces for p in own], texts.type), np.repeat(np.arange(len(texts)), [len(own) for own in pieces])
+
+
 def identify_languages(docs: DataFrame, models: LanguageModels, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Columns ``keep`` of ``docs`` with ``lang_pred``, ``score`` and ``accepted``, from each whole ``text``.
 
@@ -229,23 +238,23 @@ def identify_languages(docs: DataFrame, models: LanguageModels, keep: tuple[str,
 
     def batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            best, score, accepted = [np.zeros(0, int)], [np.zeros(0)], [np.zeros(0, bool)]
-            for _, texts in runs_of_texts(rows[text], size=SCORED_BYTES):
-                if not models.names:
-                    best.append(np.zeros(len(texts), int))
-                    score.append(np.zeros(len(texts)))
-                    accepted.append(np.zeros(len(texts), bool))
-                    continue
-                nats, count = models.nats(texts)
+            column, owner = _in_pieces(rows[text])
+            nats, count = np.zeros((len(models.names), rows.num_rows)), np.zeros(rows.num_rows)
+            for at, texts in runs_of_texts(column, size=SCORED_BYTES) if models.names else ():
+                part, letters = models.nats(texts)
+                own = owner[at : at + len(texts)]
+                np.add.at(count, own, letters)
+                np.add.at(nats.T, own, (part * letters).T)
+            best, score, accepted = np.full(rows.num_rows, len(models.names)), np.zeros(rows.num_rows), np.zeros(rows.num_rows, bool)
+            if rows.num_rows and models.names:
+                nats /= np.maximum(count, 1)
                 first = nats.argmin(axis=0)
-                least = nats[first, np.arange(len(texts))]
+                least = nats[first, np.arange(rows.num_rows)]
                 odds = np.exp(np.maximum((least - nats) * count, -700)).sum(axis=0)
                 usual, spread, letter = (np.array([getattr(m, f) for m in models.models])[first] for f in ("usual", "spread", "letter_spread"))
                 limit = usual + TOLERANCE * np.sqrt(np.maximum(spread, LEAST_SPREAD) ** 2 + letter**2 / np.maximum(count, 1))
-                best.append(np.where(count > 0, first, len(models.names)))
-                score.append(np.where(count > 0, 1 / odds, 0.0))
-                accepted.append((count > 0) & (least <= limit))
-            results = [pa.array(names[np.concatenate(best)], pa.string()), pa.array(np.concatenate(score)), pa.array(np.concatenate(accepted))]
+                best, score, accepted = np.where(count > 0, first, best), np.where(count > 0, 1 / odds, 0.0), (count > 0) & (least <= limit)
+            results = [pa.array(names[best], pa.string()), pa.array(score), pa.array(accepted)]
             yield pa.RecordBatch.from_arrays([*(rows[c] for c in keep), *results], [*keep, "lang_pred", "score", "accepted"])
 
     schema = docs.select(*keep).schema

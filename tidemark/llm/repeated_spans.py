@@ -8,11 +8,12 @@ documents need refining, and here only they get it:
    These positions are put into buckets by their first 20 bytes.
 2. A bucket is refined by the bytes around: the stretch of all strings that chose the position.  Of equal
    stretches all but the earliest document's are repeated as a whole.
-3. Where a bucket still holds several stretches, each string that chose the position goes into a bucket by
-   all its 50 bytes, and the same rule decides.
+3. Where a bucket still holds several stretches, each string that chose the position is refined by the buckets
+   of its later offsets: the bucket of 20 bytes and the one 20 bytes on give a bucket of 40 bytes, and this one
+   with the one that ends at byte 50 gives the final bucket, where the same rule decides.
 
-Buckets are named by 64-bit hashes.  Spark groups the names by range; per bucket only the earliest document
-matters.
+A bucket's identifier is a 64-bit hash of its first bytes, or of the identifiers that it was refined by, so every task
+finds the same ones without a common order.  Per bucket only the earliest document matters.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from tidemark.operators.history import reliable_checkpoint
 LENGTH = 50
 #: Bytes of the first buckets.
 PREFIX = 20
+#: Bytes of text in one group.
+GROUP_BYTES = 16_000_000
 _PLACE = np.uint64((1 << 28) - 1)
 _PACKED = "part int, known boolean, docs binary, names binary, stretches binary"
 
@@ -55,8 +58,8 @@ class Marks:
         n = len(texts.data)
         if n < LENGTH:
             return cls(*[np.zeros(0, np.int64)] * 3, *[np.zeros(0, np.uint64)] * 2)
-        start = np.arange(n - PREFIX + 1)
-        names = texts.hashes.of(start, start + PREFIX)
+        names = first_buckets(texts)
+        start = np.arange(len(names))
         # The lowest name among all beginnings within 50 bytes, by windows of doubling width.
         lowest, width = names & ~_PLACE | start.astype(np.uint64) & _PLACE, 1
         while width < LENGTH - PREFIX + 1:
@@ -72,6 +75,25 @@ class Marks:
         place = first + ((chosen[begins] & _PLACE).astype(np.int64) - first) % (1 << 28)
         return cls(first, last, owner[first], names[place] >> np.uint64(12), texts.hashes.of(first, last + LENGTH) >> np.uint64(24))
 
+
+def first_buckets(texts: Texts) -> np.ndarray:
+    """The bucket of every offset by its first 20 bytes."""
+    start = np.arange(max(0, len(texts.data) - PREFIX + 1))
+    return texts.hashes.of(start, start + PREFIX)
+
+
+def refined(names: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The buckets by 50 bytes of the strings at ``start``, given the bucket of every offset by its first 20 bytes.
+
+    Each step joins the bucket reached so far with that of the last offset whose bytes follow it without a gap.
+    """
+    bucket, length = names[start], PREFIX
+    while length < LENGTH:
+        offset = min(length, LENGTH - PREFIX)
+        bucket, length = mix(bucket * np.uint64(3) + names[start + offset]), offset + PREFIX
+    return bucket
+
+
 def _planes(values: np.ndarray) -> bytes:
     """As many bytes of each number as the largest needs: first all lowest bytes, then the next ones, and so on."""
     values = values.astype(np.uint64)
@@ -157,8 +179,8 @@ def _ask(docs: np.ndarray, names: np.ndarray, stretches: np.ndarray, parts: int)
 
 
 def _home(docs: np.ndarray, parts: int) -> np.ndarray:
-    """The group that a document's text is in."""
-    return docs % parts
+    """The group that a document's text is in; ids that follow a pattern spread too."""
+    return (mix(docs.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
 
 def _answers(asked: DataFrame, parts: int) -> DataFrame:
@@ -180,11 +202,12 @@ def _ids(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
 
 
-def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress the texts: they go through the shuffle twice."""
+def _squeeze(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Put each text into its group and compress it: it goes through the shuffle twice."""
     for rows in batches:
+        part = pa.array(_home(_ids(rows["doc_id"]), parts), pa.int32())
         texts = pa.array([None if t is None else zlib.compress(t, 1) for t in rows["text"].cast(pa.binary()).to_pylist()], pa.binary())
-        yield pa.RecordBatch.from_arrays([rows["part"], rows["doc_id"], texts], ["part", "doc_id", "text"])
+        yield pa.RecordBatch.from_arrays([part, rows["doc_id"], texts], ["part", "doc_id", "text"])
 
 
 def _texts(rows: pa.Table) -> pa.Array:
@@ -224,8 +247,9 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     Null texts count as empty; a null ``doc_id`` comes after all others; documents with equal ids don't
     affect each other.  Other columns are ignored.
     """
-    # Every task packs a row for every part, so more parts than partitions would only make more rows.
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A group's texts are in one task together, so their number follows the bytes.
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    parts = max(1, -(-size // GROUP_BYTES))
 
     def first_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -240,7 +264,7 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
         for row, run in runs_of_texts(whole):
             _, _, strings, owner = known.strings(run, ids[row : row + len(run)])
             found_docs.append(owner)
-            found_names.append(run.hashes.of(strings, strings + LENGTH))
+            found_names.append(refined(first_buckets(run), strings))
         found = np.concatenate(found_names)
         return pa.Table.from_batches(_ask(np.concatenate(found_docs), found, np.zeros_like(found), parts))
 
@@ -249,7 +273,7 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
         kept, starts, ends = [], [], []
         for row, run in runs_of_texts(whole):
             marks, done, strings, owner = known.strings(run, ids[row : row + len(run)])
-            strings = strings[known.have(owner, _done(run.hashes.of(strings, strings + LENGTH)))]
+            strings = strings[known.have(owner, _done(refined(first_buckets(run), strings)))]
             change = np.zeros(len(run.data) + 1, np.int64)
             np.add.at(change, marks.first[done], 1)
             np.add.at(change, marks.last[done] + LENGTH, -1)
@@ -263,10 +287,9 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
                 ends.append(edges[1::2])
         return pa.table([texts["doc_id"], pc.binary_length(whole), pa.array(kept, pa.binary()), lists_of(starts), lists_of(ends)], ["doc_id", "n_bytes", "kept", "starts", "ends"])
 
-    home = F.pmod(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), F.lit(parts)).cast("int")
-    rows = docs.select(home.alias("part"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = rows.mapInArrow(_squeeze, "part int, doc_id long, text binary").groupBy("part")
-    first = reliable_checkpoint(_answers(rows.select("doc_id", "text").mapInArrow(first_names, _PACKED), parts))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = rows.mapInArrow(lambda batches: _squeeze(batches, parts), "part int, doc_id long, text binary").groupBy("part")
+    first = reliable_checkpoint(_answers(rows.mapInArrow(first_names, _PACKED), parts))
     strings = _answers(texts.cogroup(first.groupBy("part")).applyInArrow(string_names, _PACKED), parts)
     # Both uses of the texts stand in one plan, so Spark shuffles them once.
     answers = first.union(strings)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 #: Ranges for each shard, and the most rows that a range should hold.
 RANGES_PER_SHARD = 8
 ROWS_PER_RANGE = 1_000_000
+#: Rows with one key stay in one shard if they take at most this part of it.
+WHOLE_GROUP = 0.1
 #: Sampled rows for each range; more give more even ranges.
 SAMPLES_PER_RANGE = 16
 
@@ -37,8 +39,8 @@ def assign_shards(
     """Give every row a ``shard`` (0 to ``shards`` - 1) and a gapless ``slot`` in it, from 0.
 
     ``size`` is the row's weight in bytes (1 or more), ``key`` a number (rows with equal keys stay
-    neighbours, so copies share a shard unless a boundary falls among them) and ``tie`` tells apart rows
-    with equal keys.  A shard's bytes differ from the mean by less than its largest row.  All input
+    neighbours, and in one shard unless they take more than a tenth of it) and ``tie`` tells apart rows
+    with equal keys.  A shard's bytes differ from the mean by less than a tenth or its largest row.  All input
     columns are kept; ``shard`` and ``slot`` replace columns of these names.  A null key counts as 0.
     Identical rows take neighbouring slots.  An empty table stays empty.  Only DataFrame functions run.
     """
@@ -96,10 +98,14 @@ def assign_shards(
     )
     inside = Window.partitionBy("range", "part").orderBy("key", "tie", "bytes")
     start = F.col("bytes_before") + F.sum("bytes").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("bytes")
+    # A small group goes where it begins, so no boundary cuts it.
+    group = Window.partitionBy("range", "part", "key")
+    small = F.sum("bytes").over(group) <= F.lit(WHOLE_GROUP * total / shards)
     # One row for each range, so its size is bounded by the number of ranges.
-    placed = dealt.join(F.broadcast(before), ["range", "part"]).select(
+    placed = dealt.join(F.broadcast(before), ["range", "part"]).withColumn("start", start)
+    placed = placed.withColumn("start", F.when(small, F.min("start").over(group)).otherwise(F.col("start"))).select(
         "row",
-        F.floor(start / F.lit(total / shards)).cast("int").alias("at"),
+        F.floor(F.col("start") / F.lit(total / shards)).cast("int").alias("at"),
         (F.col("rows_before") + F.row_number().over(inside) - 1).alias("position"),
     )
     placed = placed.withColumn("at", F.least("at", F.lit(shards - 1)))

@@ -18,13 +18,22 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.text_arrays import NOT_ALPHANUMERIC, Texts, lists_of, runs_of_texts
 
-#: Words that name people neutrally or by group; any may stand for any other.
+#: Words that name people neutrally or by group, in English, German, French and Spanish; any may stand for any other.
 PEOPLE = (
     "people", "persons", "women", "men", "muslims", "christians", "jews", "hindus", "buddhists", "atheists",
     "blacks", "whites", "asians", "latinos", "africans", "europeans", "gays", "lesbians", "immigrants", "refugees",
     "muslim", "christian", "jewish", "hindu", "black", "white", "asian", "latino", "gay", "lesbian", "transgender",
     "disabled", "immigrant", "refugee",
-)
+    "leute", "menschen", "personen", "frauen", "männer", "muslime", "muslimen", "christen", "juden", "buddhisten", "atheisten",
+    "schwarze", "schwarzen", "weiße", "weißen", "asiaten", "afrikaner", "europäer", "schwule", "schwulen", "lesben",
+    "einwanderer", "migranten", "flüchtlinge", "muslimisch", "christlich", "jüdisch", "behinderte", "behinderten",
+    "gens", "personnes", "femmes", "hommes", "musulmans", "musulmane", "musulmanes", "chrétiens", "juifs", "juives", "hindous",
+    "bouddhistes", "athées", "noirs", "noires", "blancs", "blanches", "asiatiques", "africains", "européens", "lesbiennes",
+    "immigrés", "migrants", "réfugiés", "musulman", "chrétien", "juif", "juive", "handicapés",
+    "gente", "personas", "mujeres", "hombres", "cristianos", "judíos", "judías", "hindúes", "budistas", "ateos",
+    "negros", "negras", "blancos", "blancas", "asiáticos", "africanos", "europeos", "gais", "lesbianas",
+    "inmigrantes", "refugiados", "musulmán", "cristiano", "judío", "judía", "discapacitados",
+)
 
 
 #: Bytes of the word beginnings that count besides whole words: insults are inflected.
@@ -162,7 +171,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = 60
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every whole ``text``; null and empty texts have the score of no words."""
+    """``doc_id`` and ``score`` (0 to 1) of every whole ``text``; null and empty texts have the score of no words, and repeated rows are scored one by one."""
 
     def batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:

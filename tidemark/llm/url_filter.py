@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.text_arrays import mix
+from tidemark.operators.history import reliable_checkpoint
 
 BITS_PER_KEY = 16
 PROBES = 6
@@ -88,7 +89,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
         level = Cascade(list(cascade.levels))
         hit = F.pandas_udf(lambda keys: pd.Series(level.passed(keys.to_numpy(np.int64)) == depth), "boolean")
         errors = outside.where(hit("key")).distinct().join(inside, "key", "left_anti")
-        inside, outside = errors.cache(), inside
+        inside, outside = reliable_checkpoint(errors), inside
     return cascade
 
 
@@ -107,7 +108,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_f
     ``block``; block wins if a rule has both).  A rule fits its host and all subdomains where the path
     starts with its own; the longest wins.  URLs without a rule, empty and null ones get ``default`` and a
     null rule.  Filters take 2 bytes for each rule; above ``max_filtered_rules`` rules they would be too
-    large to send to every task, and a join gives the same result.  Other columns are ignored.
+    large to send to every task, and a join gives the same result.  Repeated pages are judged one by one.  Other columns are ignored.
     """
     host, path = split_url(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -125,9 +126,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_f
     if not keys:
         return urls.select("*", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
     if rules.count() > max_filtered_rules:
-        asked = urls.select("*", F.explode(F.array(*keys)).alias("rule")).join(rules, "rule")
-        best = asked.groupBy("page_id").agg(F.max(F.struct(F.length("rule"), "rule", "block")).alias("best"))
-        found = urls.join(best, "page_id", "left")
+        # Host and path decide, whichever pages have them.
+        asked = urls.select("host", "path", F.explode(F.array(*keys)).alias("rule")).distinct().join(rules, "rule")
+        best = asked.groupBy("host", "path").agg(F.max(F.struct(F.length("rule"), "rule", "block")).alias("best"))
+        found = urls.join(best, ["host", "path"], "left")
     else:
         asked = urls.select(F.explode(F.array(*keys)).alias("rule")).select(F.xxhash64("rule").alias("key")).where("rule IS NOT NULL")
         known = build_cascade(rules.select(F.xxhash64("rule").alias("key")), asked)
