@@ -206,3 +206,31 @@ def table_freshness(tables: dict[str, DataFrame], heartbeat: DataFrame) -> DataF
         "heartbeat_at",
         behind.alias("minutes_behind_heartbeat"),
     )
+
+
+def compare_contents(landed: DataFrame, raw: DataFrame, day: Column) -> DataFrame:
+    """Per ``day``, how many copies of landed rows the raw table lacks, and how many of its rows never landed.
+
+    Rows are the same if all columns of ``landed`` are; columns match by name ignoring case, and one that ``raw`` lacks counts
+    as null there.  Each row is stood for by 128 bits of hashes over its values and over which of them are null, so
+    whole rows are never shuffled, and copies are counted before the shuffle.
+    """
+    known = {c.lower(): c for c in raw.columns}
+
+    def marked(rows: DataFrame, columns: list[Column], side: str) -> DataFrame:
+        rows = rows.select(*[c.alias(name) for c, name in zip(columns, landed.columns)])
+        values = [F.col(f"`{c}`") for c in landed.columns]
+        empty = F.concat(*[F.when(v.isNull(), "1").otherwise("0") for v in values])
+        here = [F.lit(int(side == s)).alias(s) for s in ("landed", "raw")]
+        return rows.select(day.alias("day"), F.xxhash64(empty, *values).alias("a"), F.xxhash64(F.lit(1), *reversed(values), empty).alias("b"), *here)
+
+    own = [F.col(f"`{known[c.lower()]}`") if c.lower() in known else F.lit(None).cast(landed.schema[c].dataType) for c in landed.columns]
+    both = marked(landed, [F.col(f"`{c}`") for c in landed.columns], "landed").unionByName(
+        marked(raw, [c.cast(landed.schema[name].dataType) for c, name in zip(own, landed.columns)], "raw")
+    )
+    rows = both.groupBy("day", "a", "b").agg(F.sum("landed").alias("landed"), F.sum("raw").alias("raw"))
+    over = lambda a, b: F.sum(F.greatest(F.col(a) - F.col(b), F.lit(0)))
+    return rows.groupBy("day").agg(
+        F.sum("landed").alias("landed_rows"), F.sum("raw").alias("raw_rows"),
+        over("landed", "raw").alias("missing_rows"), over("raw", "landed").alias("surplus_rows"),
+    )
