@@ -146,3 +146,10 @@ def test_batch_replayed_after_a_crash_is_not_duplicated(spark, scratch):
         os.remove(f"{ck}/commits/.0.crc")
     load_raw_table(spark, landing, table, ck)
     assert read_raw_table(spark, table).count() == 2
+
+
+def test_listing_is_relative_however_the_root_is_spelt(spark, scratch):
+    _land(spark, [(1, 2, "a")], f"{scratch}/landing/t/s1")
+    for root in (f"{scratch}/landing", f"file:{scratch}/landing/", f"file://{scratch}/landing"):
+        paths = [r["relative_path"] for r in list_landing_area(spark, root).collect()]
+        assert len(paths) == 1 and paths[0].startswith("t/s1/part-")

@@ -8,6 +8,8 @@ folder with Spark's ``binaryFile`` source without reading file contents.
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +46,9 @@ def list_landing_area(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _strip_scheme(path: str) -> str:
-    return path.split(":", 1)[1] if ":" in path.split("/", 1)[0] else path
+    """The path as it stands in every spelling of its URI: ``file:/a``, ``file:///a`` and ``/a`` give ``/a``."""
+    parts = urlsplit(path)
+    return f"//{parts.netloc}{parts.path}" if parts.netloc else parts.path
 
 
 def table_files(listing: DataFrame) -> DataFrame:
