@@ -8,9 +8,11 @@ Layout of a raw table at ``<path>``::
     <path>/_loaded/           which landed files each load batch read
     <path>/_checkpoint/       which landed files the loads have seen
 
-A state holds the schema, the time of the change, and the folder of the rows with that of their checkpoint.  Rebuilt
-rows are written to a folder of their own, and one new state then switches to them: readers see all old or all
-new rows, and loads go on from the files that the new rows came from.
+A state holds the schema, the time it last changed, the folder of the rows and that of the record of loads.  Rebuilt
+or purged rows are written to a folder of their own, and one new state then switches to them: readers see all old or
+all new rows, and loads go on from the files that the new rows came from.  Merged files are written as a further batch
+with a negative number beside the small ones; a state names the merged batches that count and, by number and size,
+the files that they replace.
 
 Every batch folder is written with ``overwrite``, so replaying a batch after a
 crash never duplicates rows.  Folders starting with '_' and without '=' are
@@ -20,8 +22,10 @@ Only Spark APIs touch storage, so any Hadoop-compatible file system works.
 
 from __future__ import annotations
 
+import hashlib
 import json
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,15 +41,47 @@ class SchemaConflict(ValueError):
     """A landed column's type cannot be read under the stored type."""
 
 
+@dataclass(frozen=True)
+class Replaced:
+    """Files that a merged batch replaces: of older batches up to ``last``, below or above a size in bytes."""
+
+    merged: int
+    last: int
+    below: int
+    above: int
+
+
 @dataclass(frozen=True)
 class TableState:
-    """What a raw table holds since ``changed_at``: rows under ``data`` with a schema, loaded as ``checkpoint`` says."""
+    """What a raw table holds: rows under ``data`` with a schema, loaded as the records under ``loads`` say.
+
+    ``merged`` lists the merged batches in use; None means that files were never merged, so all of them count.
+    ``purged`` is the folder that names purged keys, and ``purged_rows`` the number of rows that purges removed.
+    """
 
     version: int
     changed_at: str | None
     schema: T.StructType
     data: str
-    checkpoint: str
+    loads: str
+    merged: tuple[int, ...] | None = None
+    replaced: tuple[Replaced, ...] = ()
+    purged: str | None = None
+    purged_rows: int = 0
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.loads}/_checkpoint"
+
+
+def files_in_use(state: TableState, path: str = "_metadata.file_path", size: str = "_metadata.file_size") -> str:
+    """The SQL condition that a file of the table counts.  Over a file's metadata alone, so Spark skips the others unread."""
+    if state.merged is None:
+        return "true"
+    batch = f"CAST(substring_index(substring_index({path}, '/{BATCH_COLUMN}=', -1), '/', 1) AS BIGINT)"
+    known = f"(NOT contains({path}, '/{BATCH_COLUMN}=-') OR {batch} IN ({', '.join(map(str, state.merged)) or 'NULL'}))"
+    gone = [f"NOT (({size} < {r.below} OR {size} > {r.above}) AND {batch} > {r.merged} AND {batch} <= {r.last})" for r in state.replaced]
+    return " AND ".join([known, *gone])
 
 
 def utc_text(at: datetime | str | None = None) -> str:
@@ -57,8 +93,18 @@ def utc_text(at: datetime | str | None = None) -> str:
 def state_of(path: str, text: str) -> TableState:
     """A state from its JSON text; folders are relative to the table's."""
     stored, root = json.loads(text), path.rstrip("/")
-    data = f"{root}/{stored['data']}" if stored.get("data") else root
-    return TableState(stored["version"], stored.get("at"), T.StructType.fromJson(stored["schema"]), data, f"{data}/_checkpoint")
+    folder = lambda name: f"{root}/{name}" if name else root
+    return TableState(
+        stored["version"],
+        stored.get("at"),
+        T.StructType.fromJson(stored["schema"]),
+        folder(stored.get("data")),
+        folder(stored.get("loads", stored.get("data"))),
+        None if stored.get("merged") is None else tuple(stored["merged"]),
+        tuple(Replaced(*r) for r in stored.get("replaced", ())),
+        stored.get("purged") and folder(stored["purged"]),
+        stored.get("purged_rows", 0),
+    )
 
 
 def read_state(spark: SparkSession, path: str) -> TableState | None:
@@ -70,16 +116,33 @@ def read_state(spark: SparkSession, path: str) -> TableState | None:
     return max((state_of(path, t) for t in texts), key=lambda s: s.version, default=None)
 
 
-def write_state(spark: SparkSession, path: str, schema: T.StructType, at: datetime | str | None = None, data: str | None = None) -> None:
-    """Add a state beside earlier ones, so that a stop midway leaves the last one in force.
+def add_state(spark: SparkSession, path: str, state: TableState) -> None:
+    """Add ``state`` as the newest one beside earlier ones, so that a stop midway leaves the last one in force."""
+    last, root = read_state(spark, path), path.rstrip("/")
+    name = lambda folder: folder and folder[len(root) + 1 :]
+    text = json.dumps(
+        {
+            "version": last.version + 1 if last else 1,
+            "at": state.changed_at,
+            "schema": state.schema.jsonValue(),
+            "data": name(state.data),
+            "loads": name(state.loads),
+            "merged": state.merged,
+            "replaced": [(r.merged, r.last, r.below, r.above) for r in state.replaced],
+            "purged": name(state.purged),
+            "purged_rows": state.purged_rows,
+        }
+    )
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(f"{root}/_schema")
 
-    ``data`` names a new folder below the table's for its rows; without it they stay where they are.
-    """
-    last = read_state(spark, path)
-    if data is None and last and last.data != path.rstrip("/"):
-        data = last.data[len(path.rstrip("/")) + 1 :]
-    text = json.dumps({"version": last.version + 1 if last else 1, "at": utc_text(at), "schema": schema.jsonValue(), "data": data or ""})
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(f"{path.rstrip('/')}/_schema")
+
+def write_state(spark: SparkSession, path: str, schema: T.StructType, at: datetime | str | None = None, data: str | None = None) -> None:
+    """Note a new schema.  ``data`` names a new folder below the table's for all rows and the record of their loads."""
+    root = path.rstrip("/")
+    state = read_state(spark, path) or TableState(0, None, schema, root, root)
+    if data is not None:
+        state = TableState(0, None, schema, f"{root}/{data}", f"{root}/{data}", purged=state.purged)
+    add_state(spark, path, replace(state, schema=schema, changed_at=utc_text(at)))
 
 
 def read_schema(spark: SparkSession, path: str) -> T.StructType | None:
@@ -112,6 +175,8 @@ def read_raw_table(spark: SparkSession, path: str, with_load_columns: bool = Fal
         + [T.StructField(SOURCE_FILE_COLUMN, T.StringType(), True), T.StructField(BATCH_COLUMN, T.LongType(), True)]
     )
     df = spark.read.schema(full).parquet(state.data)
+    if state.merged is not None:
+        df = df.where(files_in_use(state))
     return df if with_load_columns else df.drop(*LOAD_COLUMNS)
 
 
@@ -127,20 +192,36 @@ def registrations(spark: SparkSession, path: str) -> list[str]:
         return []
 
 
+def _files_table(name: str) -> str:
+    """The catalog table of the files behind the view ``name``."""
+    return f"{name[:-1]}__files`" if name.endswith("`") else f"{name}__files"
+
+
 def show_in_catalog(spark: SparkSession, name: str, state: TableState) -> None:
-    """Make the catalog table ``name`` read the table's present files under its present schema.
+    """Make the catalog view ``name`` read the table's present files under its present schema.
 
-    Spark cannot change a registered column's type or a table's folder, so then the table is registered anew;
-    that touches no file.
+    The view chooses the files in use from a catalog table of all files.  Spark cannot change that table's types
+    or folder, so where they change it is created anew; that touches no file.
     """
-    comment = f"state {state.version}"
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).description == comment:
-            spark.catalog.refreshTable(name)
-            return
-        spark.sql(f"DROP TABLE {name}")
+    files, comment = _files_table(name), f"state {state.version}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in state.schema.fields)
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') COMMENT '{comment}' LOCATION '{state.data}'")
+    shape = hashlib.sha256(f"{state.data} {columns}".encode()).hexdigest()
+    if spark.catalog.tableExists(files) and spark.catalog.getTable(files).description != shape:
+        spark.sql(f"DROP TABLE {files}")
+    if spark.catalog.tableExists(files):
+        spark.catalog.refreshTable(files)
+    else:
+        spark.sql(f"CREATE TABLE {files} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') COMMENT '{shape}' LOCATION '{state.data}'")
+    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).description != comment:
+        kept = ", ".join(f"`{f.name}`" for f in state.schema.fields)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{comment}' AS SELECT {kept} FROM {files} WHERE {files_in_use(state)}")
+
+
+def show_registered(spark: SparkSession, names: Sequence[str], state: TableState) -> None:
+    """Bring those of the registered ``names`` that this session's catalog knows up to ``state``."""
+    for name in names:
+        if spark.catalog.tableExists(name):
+            show_in_catalog(spark, name, state)
 
 
 def register_raw_table(spark: SparkSession, path: str, name: str) -> None:
@@ -199,14 +280,14 @@ def fold_schema(stored: T.StructType, landed: T.StructType, table: str = "") ->
     return T.StructType(fields)
 
 
-def loaded_path(data: str) -> str:
-    return f"{data.rstrip('/')}/_loaded"
+def loaded_path(loads: str) -> str:
+    return f"{loads.rstrip('/')}/_loaded"
 
 
 def loaded_files(spark: SparkSession, path: str) -> DataFrame:
     """Distinct landed-file paths the table's load batches have read."""
     state = read_state(spark, path)
     try:
-        return spark.read.parquet(loaded_path(state.data if state else path)).select(SOURCE_FILE_COLUMN).distinct()
+        return spark.read.parquet(loaded_path(state.loads if state else path)).select(SOURCE_FILE_COLUMN).distinct()
     except AnalysisException:
         return spark.createDataFrame([], f"{SOURCE_FILE_COLUMN} string")

@@ -47,7 +47,7 @@ from tidemark.sources.raw_tables import (
     loaded_path,
     read_state,
     registrations,
-    show_in_catalog,
+    show_registered,
     write_state,
 )
 
@@ -153,7 +153,7 @@ class _Load:
         target = f"{self.state.data}/{BATCH_COLUMN}={batch_id}"
         rows.write.mode("overwrite").parquet(target)
         files = self.spark.read.parquet(target).select(SOURCE_FILE_COLUMN).distinct()
-        files.write.mode("overwrite").parquet(f"{loaded_path(self.state.data)}/{BATCH_COLUMN}={batch_id}")
+        files.write.mode("overwrite").parquet(f"{loaded_path(self.state.loads)}/{BATCH_COLUMN}={batch_id}")
         self.result.batches.append(batch_id)
         self.written()
 
@@ -190,9 +190,7 @@ class _TableLoad(_Load):
         self.state = read_state(self.spark, self.path)
 
     def written(self) -> None:
-        for name in self.names:
-            if self.spark.catalog.tableExists(name):
-                show_in_catalog(self.spark, name, self.state)
+        show_registered(self.spark, self.names, self.state)
 
 
 def load_raw_table(
@@ -242,14 +240,12 @@ def rebuild_raw_table(
         raise FileNotFoundError(f"table {table or table_path}: no raw table at {table_path}")
     name = f"_rebuilt-{uuid.uuid4().hex}"
     data = f"{table_path.rstrip('/')}/{name}"
-    load = _Load(spark, TableState(0, None, T.StructType([]), data, f"{data}/_checkpoint"), table, LoadResult())
+    load = _Load(spark, TableState(0, None, T.StructType([]), data, data), table, LoadResult())
     load.run(landing, load.state.checkpoint, None, max_files_per_trigger)
     if not load.result.batches:
         raise FileNotFoundError(f"table {table or table_path}: no data file has landed in {landing}")
     write_state(spark, table_path, load.state.schema, as_of, name)
-    for registered in registrations(spark, table_path):
-        if spark.catalog.tableExists(registered):
-            show_in_catalog(spark, registered, read_state(spark, table_path))
+    show_registered(spark, registrations(spark, table_path), read_state(spark, table_path))
     return load.result
 
 
