@@ -115,7 +115,7 @@ def purged_keys(spark: SparkSession, path: str) -> DataFrame:
     """The purged entities: ``id`` and ``last_sequence``, up to which their changes are purged."""
     state = _state(spark, path)
     if state.purged is None:
-        return spark.createDataFrame([], f"{KEY} {state.schema[KEY].dataType.simpleString()}, last_sequence string")
+        return read_raw_table(spark, path).where("false").select(KEY, F.lit("").alias("last_sequence"))
     return spark.read.parquet(state.purged)
 
 
@@ -133,8 +133,9 @@ def purge_deleted(spark: SparkSession, path: str, as_of: datetime | str | None =
     rows, known = read_raw_table(spark, path, with_load_columns=True), purged_keys(spark, path)
     up_to_purge = lambda keys: (rows[KEY] == keys[KEY]) & (_rank() <= keys["last_sequence"])
     # The greatest struct is the newest change; found in each task before the shuffle, however many changes an entity has.
+    # If that one is purged already, so are all others, and its entity keeps its last sequence.
     newest = F.max(F.struct(_rank().alias("last_sequence"), *[c for c in TIE_BREAKERS if c in rows.columns], OPERATION, CHANGED_AT_MS)).alias("newest")
-    latest = rows.join(known, up_to_purge(known), "left_anti").where(F.col(KEY).isNotNull()).groupBy(KEY).agg(newest).select(KEY, "newest.*")
+    latest = rows.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(newest).select(KEY, "newest.*")
     expired = latest.where((delete_flag(OPERATION) == "Y") & (F.col(CHANGED_AT_MS) < limit)).select(KEY, "last_sequence")
     mark = uuid.uuid4().hex
     purged = f"{path.rstrip('/')}/_purged-{mark}"
