@@ -1,5 +1,6 @@
 """Operators on documents against plain versions of the same rules, with odd rows and empty tables."""
 
+import random
 import re
 from collections import Counter
 
@@ -43,7 +44,8 @@ def test_near_duplicates(rows, docs, no_docs):
     assert group_near_duplicates(no_docs).count() == 0
 
 
-def test_repeated_spans(rows, docs, no_docs):
+def without_repeated_spans(rows):
+    """What is left of each document, by comparing all strings of 50 bytes."""
     seen, expected = set(), {}
     for doc_id, text, *_ in rows:
         data = (text or "").encode()
@@ -54,6 +56,11 @@ def test_repeated_spans(rows, docs, no_docs):
                 gone[i : i + 50] = [True] * 50
         seen.update(strings)
         expected[doc_id] = bytes(b for b, g in zip(data, gone) if not g)
+    return expected
+
+
+def test_repeated_spans(rows, docs, no_docs):
+    expected = without_repeated_spans(rows)
     got = {r["doc_id"]: r for r in remove_repeated_spans(docs).collect()}
     assert {i: bytes(r["kept"]) for i, r in got.items()} == expected
     for doc_id, text, *_ in rows:
@@ -65,6 +72,16 @@ def test_repeated_spans(rows, docs, no_docs):
     assert remove_repeated_spans(no_docs).count() == 0
 
 
+def test_repeated_spans_around_phrases_that_recur_within_documents(spark):
+    """Each document is read on its own, so none sees which of its phrases others have too."""
+    rng = random.Random(16)
+    invent = lambda least, most: "".join(rng.choice("abcdefghij ") for _ in range(rng.randint(least, most)))
+    phrases, between = [invent(20, 45) for _ in range(3)], [invent(5, 40) for _ in range(6)]
+    rows = [(i, "".join(rng.choice(between) + rng.choice(phrases) for _ in range(rng.randint(1, 12)))) for i in range(40)]
+    docs = spark.sparkContext.parallelize(rows, len(rows)).toDF("doc_id long, text string")
+    assert {r["doc_id"]: bytes(r["kept"]) for r in remove_repeated_spans(docs).collect()} == without_repeated_spans(rows)
+
+
 def test_leaks(spark, rows, docs, no_docs):
     items = [(0, rows[3][1]), (1, rows[0][1].upper() + "!"), (2, None), (3, ""), (4, "x"), (5, " ".join(rows[4][1].split()[:12]))]
     table = spark.createDataFrame(items, "item_id int, text string")

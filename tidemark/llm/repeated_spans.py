@@ -190,7 +190,11 @@ def _answers(asked: DataFrame, parts: int) -> DataFrame:
         docs, names, stretches, new_name, new_stretch, earliest, name = _sorted_buckets(*_unpack(rows.filter(pc.invert(rows["known"]))))
         mixed, _ = _several(docs, new_name, new_stretch, name)
         done = docs > earliest
-        still = mixed & ~done
+        # Two stretches of one document may stand for more that were not sent, so all of its others stay open.
+        by_doc = np.lexsort((docs, name))
+        again = np.zeros(len(docs), bool)
+        again[by_doc[1:]] = (np.diff(name[by_doc]) == 0) & (np.diff(docs[by_doc]) == 0)
+        still = mixed & (~done | again)
         answered = np.concatenate((docs[done], docs[still]))
         new = _pack(_home(answered, parts), answered, np.concatenate((_done(names[done], stretches[done]), names[still])))
         return pa.concat_tables([rows.filter(rows["known"]), pa.Table.from_batches([new])])
