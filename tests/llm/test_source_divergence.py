@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import source_divergence as module
@@ -57,6 +59,21 @@ def test_many_sources_in_several_bands_and_blocks(spark, monkeypatch):
     assert {tuple(r) for r in got} == expected(rows, 3, 4)
 
 
+def test_counting_a_larger_batch_takes_no_more_memory():
+    rng = np.random.default_rng(3)
+    words = np.array(["".join(w) for w in rng.choice(list("abcdefgh"), (20_000, 6))])
+    texts = [" ".join(rng.choice(words, 300)) for _ in range(6000)]
+    peaks = []
+    for n in (1000, 1500, 6000):  # the first also fills what later ones share
+        batch = pa.record_batch([["x"] * n, [f"s{i % 7}" for i in range(n)], texts[:n]], ["lang", "source", "text"])
+        tracemalloc.start()
+        total = sum(sum(r["n"].to_pylist()) for r in module._count_terms(iter([batch])))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert total == 300 * n
+    assert peaks[2] < 1.5 * peaks[1]
+
+
 @pytest.mark.parametrize("sources,terms,share", [(1, 1, 1), (5, 300, 0.5), (23, 3000, 0.01), (70, 1500, 0.2), (6, 9000, 0)])
 def test_tree_equals_whole_matrix(sources, terms, share):
     rng = np.random.default_rng(sources)

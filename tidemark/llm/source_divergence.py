@@ -33,41 +33,36 @@ BLOCK_TERMS, BAND_SOURCES = 16_384, 128
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per language, source and term of a batch: occurrences and documents."""
+    """Per language, source and term of a run of texts: occurrences and documents.
+
+    Texts of one source stand together, so a run holds most of what can be added up, in little memory.
+    """
     for rows in batches:
+        rows = rows.sort_by([("lang", "ascending"), ("source", "ascending")])
         lang, source = rows["lang"].dictionary_encode(), rows["source"].dictionary_encode()
         group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
-        found, data, size = [], [], 0
         for row, texts in runs_of_texts(rows["text"], lower=True):
             start, end, counts = texts.pieces(NOT_TERM)
+            if not len(start):
+                continue
             text = np.repeat(np.arange(row, row + len(texts)), counts)
             term = texts.hashes.of(start, end)
-            order = np.lexsort((term, text))
-            text, term, start, end = text[order], term[order], start[order], end[order]
-            new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(term, prepend=~term[:1]) != 0))
-            found.append((group[text[new]], term[new], np.diff(new, append=len(text)), start[new] + size, end[new] + size))
-            data.append(texts.data)
-            size += len(texts.data)
-        if not size:
-            continue
-        # Now one row for each document and term.
-        group, term, n, start, end = map(np.concatenate, zip(*found))
-        order = np.lexsort((term, group))
-        group, term, n = group[order], term[order], n[order]
-        new = np.flatnonzero((np.diff(group, prepend=-1) != 0) | (np.diff(term, prepend=~term[:1]) != 0))
-        if not len(new):
-            continue
-        langs, sources = np.divmod(group[new], len(source.dictionary))
-        yield pa.RecordBatch.from_arrays(
-            [
-                lang.dictionary.take(pa.array(langs)),
-                source.dictionary.take(pa.array(sources)),
-                strings_at(np.concatenate(data), start[order[new]], end[order[new]]),
-                pa.array(np.add.reduceat(n, new)),
-                pa.array(np.diff(new, append=len(group))),
-            ],
-            ["lang", "source", "term", "n", "docs"],
-        )
+            order = np.lexsort((text, term, group[text]))
+            text, term = text[order], term[order]
+            new_term = (np.diff(group[text], prepend=-1) != 0) | (np.diff(term, prepend=~term[:1]) != 0)
+            new_doc = new_term | (np.diff(text, prepend=-1) != 0)
+            new = np.flatnonzero(new_term)
+            langs, sources = np.divmod(group[text[new]], len(source.dictionary))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    lang.dictionary.take(pa.array(langs)),
+                    source.dictionary.take(pa.array(sources)),
+                    strings_at(texts.data, start[order[new]], end[order[new]]),
+                    pa.array(np.diff(new, append=len(text))),
+                    pa.array(np.add.reduceat(new_doc, new, dtype=np.int64)),
+                ],
+                ["lang", "source", "term", "n", "docs"],
+            )
 
 
 def _gap(p: np.ndarray, q: np.ndarray) -> np.ndarray:
